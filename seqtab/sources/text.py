@@ -14,6 +14,7 @@ task; a splittable codec (or plain text) spreads a large file over many.
 from __future__ import annotations
 
 import contextlib
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,15 @@ from seqtab.session import sql_conf
 # Bits of the within-task row number in monotonically_increasing_id().
 _ROW_BITS = (1 << 33) - 1
 
+# A URI scheme and the slashes after it: listings write 'file:///x' where
+# file metadata writes 'file:/x', so paths are compared with one slash.
+_SCHEME_SLASHES = r"^([A-Za-z][A-Za-z0-9+.-]*):/+"
+
+
+def canonical_path(path: str) -> str:
+    """A path in the form used for comparisons (one slash after the scheme)."""
+    return re.sub(_SCHEME_SLASHES, r"\1:/", path)
+
 
 @contextlib.contextmanager
 def one_split_per_task(spark: SparkSession):
@@ -40,7 +50,7 @@ def read_lines(spark: SparkSession, paths) -> DataFrame:
     """
     df = spark.read.option("lineSep", "\n").text(paths)
     return df.select(
-        F.col("_metadata.file_path").alias("path"),
+        F.regexp_replace(F.col("_metadata.file_path"), _SCHEME_SLASHES, "$1:/").alias("path"),
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))).alias("split_row"),
@@ -54,4 +64,5 @@ def is_first_line() -> Column:
 
 def input_files(spark: SparkSession, paths) -> list[str]:
     """The files a path pattern resolves to (a listing; no file is opened)."""
-    return sorted(spark.read.option("lineSep", "\n").text(paths).inputFiles())
+    return sorted(canonical_path(p)
+                  for p in spark.read.option("lineSep", "\n").text(paths).inputFiles())

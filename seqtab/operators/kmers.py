@@ -39,9 +39,13 @@ def _with_windows(df: DataFrame, k: int, seq: str, read_length: int | None,
     elif read_length < k:
         raise ValueError("read_length must be at least k")
     src = s.cast("binary") if as_binary else s
-    pos = _positions(s, k, read_length)
-    return (df.select(*keep, src.alias("_seq"), F.explode(pos).alias("pos"))
-              .select(*keep, "pos", F.substring("_seq", F.col("pos"), k).alias("kmer")))
+    staged = df.select(*keep, src.alias("_seq"))
+    # Window starts are computed from the staged column, so the binary view
+    # is made once per line below the generator rather than once per window.
+    # Accepted lines are ASCII, where byte and character lengths agree.
+    pos = _positions(F.col("_seq"), k, read_length)
+    return (staged.select(*keep, "_seq", F.explode(pos).alias("pos"))
+                  .select(*keep, "pos", F.substring("_seq", F.col("pos"), k).alias("kmer")))
 
 
 def kmer_windows(lines: DataFrame, k: int = 3, seq: str = "line",

@@ -10,7 +10,7 @@
 * :func:`merge_batch_into_totals` - add a batch's counts to a totals table,
   ignoring a batch that was already merged.
 
-Counting uses the fixed-length rule of the original job by default (every
+Counting uses the fixed-length rule by default (every
 accepted line yields ``read_length - k + 1`` keys, short or empty past its
 end); ``read_length=None`` counts real windows only.
 """

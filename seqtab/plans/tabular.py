@@ -1,6 +1,6 @@
 """Encounter-table queries, each a function of (spark, folder).
 
-They follow the notebook's preparation: '?' becomes null, string features
+They share one preparation: '?' becomes null, string features
 are categorical, integer features numeric, the patient is the group and the
 readmission class the label. DuckDB reference queries (``*_SQL``) state the
 deterministic results for the test suite.

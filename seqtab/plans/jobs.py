@@ -17,6 +17,8 @@ end); ``read_length=None`` counts real windows only.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,7 +68,7 @@ def kmer_count_job(spark: SparkSession, input_pattern: str, output_path: str, k:
         lines = read_lines(spark, input_pattern)
         lines = lines.where(~(is_first_line() & (F.col("path") == F.lit(files[0]))))
         counts = _count(lines, k, read_length)
-        format_counts(counts).coalesce(1).write.mode("overwrite").text(output_path)
+        format_counts(counts).coalesce(1).write.text(output_path)
     return output_path
 
 
@@ -81,7 +83,7 @@ def kmer_count_per_file(spark: SparkSession, input_pattern: str, output_path: st
         counts = _count(lines, k, read_length, by=["file"])
         (counts.repartition("file")
                .select("file", F.concat_ws(" ", "kmer", F.col("n").cast("string")).alias("value"))
-               .write.mode("overwrite").partitionBy("file").text(output_path))
+               .write.partitionBy("file").text(output_path))
     return output_path
 
 
@@ -105,14 +107,15 @@ def kmer_count_per_run(spark: SparkSession, input_pattern: str, output_path: str
         counts = _count(lines, k, read_length, by=["run_id"])
         (counts.repartition("run_id")
                .select("run_id", F.concat_ws(" ", "kmer", F.col("n").cast("string")).alias("value"))
-               .write.mode("overwrite").partitionBy("run_id").text(output_path))
+               .write.partitionBy("run_id").text(output_path))
     return output_path
 
 
 # ---------------------------------------------------------------- restartable job
 
 _PROGRESS = T.StructType([T.StructField("batch", T.IntegerType()),
-                          T.StructField("path", T.StringType())])
+                          T.StructField("path", T.StringType()),
+                          T.StructField("attempt", T.StringType())])
 
 
 def _finished(spark: SparkSession, work_dir: str) -> set[str]:
@@ -128,11 +131,12 @@ def restartable_kmer_count(spark: SparkSession, input_pattern: str, work_dir: st
                            max_batches: int | None = None) -> bool:
     """Count k-mers file batch by file batch, recording finished files durably.
 
-    Each batch first writes its per-k-mer counts to ``parts/batch=<b>`` and
-    then appends its file list to ``progress``; both writes commit
-    atomically, and a batch counts as done only once its progress rows
-    exist, so a batch interrupted between the two writes is simply redone
-    (its parts folder is overwritten). ``max_batches`` stops early, as an
+    Each batch first writes its per-k-mer counts to a new folder
+    ``parts/attempt=<id>`` and then appends its file list, with that attempt
+    id, to ``progress``; both writes commit atomically, and only attempts
+    named in ``progress`` are counted, so a batch interrupted between the
+    two writes is simply redone under a new attempt id and nothing is ever
+    overwritten. ``max_batches`` stops early, as an
     interruption would. When every file is done, ``final`` holds the pooled
     counts. Returns True when the final table was written.
     """
@@ -149,18 +153,19 @@ def restartable_kmer_count(spark: SparkSession, input_pattern: str, work_dir: st
         batch, todo = todo[:files_per_batch], todo[files_per_batch:]
         lines = read_lines(spark, batch)
         counts = _count(lines, k, read_length)
-        counts.write.mode("overwrite").parquet(f"{work_dir}/parts/batch={next_batch}")
-        spark.createDataFrame([(next_batch, p) for p in batch], _PROGRESS) \
+        attempt = uuid.uuid4().hex
+        counts.write.parquet(f"{work_dir}/parts/attempt={attempt}")
+        spark.createDataFrame([(next_batch, p, attempt) for p in batch], _PROGRESS) \
              .write.mode("append").parquet(f"{work_dir}/progress")
         next_batch += 1
         ran += 1
     if todo:
         return False
-    done_batches = spark.read.schema(_PROGRESS).parquet(f"{work_dir}/progress") \
-                        .select("batch").distinct()
-    parts = spark.read.parquet(f"{work_dir}/parts").join(done_batches, "batch", "left_semi")
+    done_attempts = spark.read.schema(_PROGRESS).parquet(f"{work_dir}/progress") \
+                         .select("attempt").distinct()
+    parts = spark.read.parquet(f"{work_dir}/parts").join(done_attempts, "attempt", "left_semi")
     (parts.groupBy("kmer").agg(F.sum("n").cast("long").alias("n"))
-          .write.mode("overwrite").parquet(f"{work_dir}/final"))
+          .write.mode("ignore").parquet(f"{work_dir}/final"))
     return True
 
 
@@ -179,16 +184,18 @@ def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     v = _latest_version(spark, totals_dir)
     if v is None:
         return spark.createDataFrame([], "kmer string, n bigint")
-    return spark.read.parquet(f"{totals_dir}/v={v}")
+    log = spark.read.parquet(f"{totals_dir}/batches").where(F.col("version") == v)
+    folder = log.select("folder").collect()[0]["folder"]
+    return spark.read.parquet(f"{totals_dir}/{folder}")
 
 
 def merge_batch_into_totals(spark: SparkSession, totals_dir: str, batch: DataFrame,
                             batch_id: str) -> bool:
     """Add a batch's (kmer, n) to the totals; a batch id merged before is ignored.
 
-    Each merge writes a new version of the table (matching k-mers add, new
-    ones are inserted) and then records (batch_id, version) in the batch
-    log; readers take the version of the latest logged batch, so a merge
+    Each merge writes a new version of the table to a new folder (matching
+    k-mers add, new ones are inserted) and then records (batch_id, version,
+    folder) in the batch log; readers take the version of the latest logged batch, so a merge
     that stops half-way leaves the previous totals in force. Returns False
     when the batch had already been merged.
     """
@@ -198,8 +205,9 @@ def merge_batch_into_totals(spark: SparkSession, totals_dir: str, batch: DataFra
         if seen.limit(1).count():
             return False
     new_v = 0 if v is None else v + 1
+    folder = f"version-{new_v}-{uuid.uuid4().hex}"
     merged = kmers.merge_counts(read_totals(spark, totals_dir), batch.select("kmer", "n"))
-    merged.write.mode("overwrite").parquet(f"{totals_dir}/v={new_v}")
-    spark.createDataFrame([(batch_id, new_v)], "batch_id string, version int") \
+    merged.write.parquet(f"{totals_dir}/{folder}")
+    spark.createDataFrame([(batch_id, new_v, folder)], "batch_id string, version int, folder string") \
          .write.mode("append").parquet(f"{totals_dir}/batches")
     return True

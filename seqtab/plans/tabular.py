@@ -521,7 +521,7 @@ def fit_and_predict(spark: SparkSession, folder: str, classifier: str, scaler: s
     chain = feat.EncounterFeatures(r.categorical, r.numeric, encoder=encoder, scaler=scaler)
     model = models.fit_chain(chain, models.classifier(classifier, data.count()), data)
     if save_to:
-        model.write().overwrite().save(save_to)
+        model.write().save(save_to)
     return model, _predictions(model, data, with_probs)
 
 

@@ -4,13 +4,15 @@ A Structured Streaming file source picks up new files one per micro-batch
 (oldest first), so the totals are updated once per arrival. The k-mer
 aggregation is stateful; its state and the list of files already read live
 in the checkpoint, so after a stop the query resumes where it left off and
-never reads a file twice. Each micro-batch overwrites the totals table with
-the complete current counts, which makes a replayed batch harmless.
+never reads a file twice. Each micro-batch writes the complete current
+counts to its own folder ``batch=<id>`` (skipped when a replayed batch
+finds it written), and readers take the newest batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seqtab.operators import kmers
@@ -26,7 +28,14 @@ def start_running_totals(spark: SparkSession, landing_dir: str, totals_dir: str,
     counts = kmers.kmer_counts(kmers.accepted_lines(lines), k=k)
 
     def publish(batch, batch_id):
-        batch.write.mode("overwrite").parquet(totals_dir)
+        batch.write.mode("ignore").parquet(f"{totals_dir}/batch={batch_id}")
 
     return (counts.writeStream.outputMode("complete").foreachBatch(publish)
                   .option("checkpointLocation", checkpoint_dir).start())
+
+
+def read_running_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
+    """The totals of the newest micro-batch (kmer, n)."""
+    all_batches = spark.read.parquet(totals_dir)
+    newest = all_batches.agg(F.max("batch").alias("batch"))
+    return all_batches.join(newest, "batch", "left_semi").select("kmer", "n")

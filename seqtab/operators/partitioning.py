@@ -22,11 +22,12 @@ def target_parallelism(df: DataFrame) -> int:
 def spread(df: DataFrame, keys: Sequence[str], min_partitions: int | None = None) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` when it has fewer partitions than cores.
 
-    Hashing on a unique key (rather than round-robin) keeps the placement of
-    every row deterministic, so a re-run task after an executor loss
-    receives exactly the same rows.
+    Hashing on a unique key keeps the placement of every row deterministic,
+    so a re-run task after an executor loss receives exactly the same rows;
+    without keys Spark's round-robin repartition sorts each task's rows
+    first for the same reason.
     """
     target = min_partitions or target_parallelism(df)
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *keys)
+    return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqtab.operators import fastq, index, kmers, positions
+from seqtab.operators import fastq, heavy, index, kmers, positions
 from seqtab.operators.partitioning import spread
 from seqtab.sources import tables
 
@@ -326,18 +326,16 @@ def approx_distinct_kmers_k21(spark: SparkSession, folder: str,
     return total.join(est, "_k").select("windows", "distinct_estimate")
 
 
-def heavy_kmers_k21(spark: SparkSession, folder: str, phi: float = HEAVY_PHI) -> DataFrame:
-    """Every 21-mer whose count is at least ``phi`` of all windows, with its count.
+def heavy_kmers_k21(spark: SparkSession, folder: str, phi: float = HEAVY_PHI,
+                    eps: float = HEAVY_EPS) -> DataFrame:
+    """Every 21-mer at or above ``phi`` of all windows, found in one bounded-memory pass.
 
-    Counts here are exact (a partial hash aggregation that spills to disk
-    rather than growing without bound), which meets any error allowance; the
-    threshold is applied after a one-row total is attached by key.
+    Each task keeps a mergeable Misra-Gries summary of at most 2 / eps
+    counters (see :mod:`seqtab.operators.heavy`); only those counters cross
+    the shuffle, never the windows themselves.
     """
-    counts = _k21_counts(spark, folder).withColumn("_k", F.lit(1))
-    total = _k21_windows_total(_lines(spark, folder)).withColumn("_k", F.lit(1))
-    joined = counts.join(F.broadcast(total), "_k")
-    return (joined.where(F.col("n") >= F.lit(phi) * F.col("windows"))
-                  .select("kmer", F.col("n").alias("n_estimate")))
+    acc = kmers.accepted_lines(_spread_lines(spark, folder)).where(F.length("line") >= K21)
+    return heavy.heavy_hitters(acc, K21, phi, eps)
 
 
 # ---------------------------------------------------------------- sequence index

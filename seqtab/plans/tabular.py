@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seqtab.operators import features as feat
 from seqtab.operators import folds, metrics, models, prepare, profile
-from seqtab.operators.evaluate import cross_validate
+from seqtab.operators.evaluate import cross_validate, evaluate_candidates
 from seqtab.session import scratch_dir
 from seqtab.sources import tables
 from seqtab.sources.tables import ENCOUNTER_COLUMNS
@@ -594,19 +594,24 @@ def _stratified_data(spark: SparkSession, folder: str) -> DataFrame:
     return _with_folds(spark, folder, fold_table, "patient_nbr").cache()
 
 
+# Chain fits run at once during model comparison.
+PARALLEL_FITS = 6
+
+
 def _grid(spark: SparkSession, data: DataFrame, option: str, values, encoder_of, scaler_of):
     r = _roles()
+    pairs = [(clf, v) for clf in COMPARED_CLASSIFIERS for v in values]
+    candidates = [
+        ((lambda v=v: feat.EncounterFeatures(r.categorical, r.numeric, encoder=encoder_of(v),
+                                              scaler=scaler_of(v))),
+         (lambda n, clf=clf: models.classifier(clf, n)))
+        for clf, v in pairs]
+    results = evaluate_candidates(data, N_FOLDS, candidates, parallelism=PARALLEL_FITS)
     out = []
-    for clf in COMPARED_CLASSIFIERS:
-        for v in values:
-            res = cross_validate(
-                data, N_FOLDS,
-                lambda: feat.EncounterFeatures(r.categorical, r.numeric, encoder=encoder_of(v),
-                                               scaler=scaler_of(v)),
-                lambda n: models.classifier(clf, n))
-            scores = [x["score"] for x in res if x["score"] is not None]
-            acc = round(sum(scores) / len(scores), 3) if scores else None
-            out.append((clf, v, acc))
+    for (clf, v), res in zip(pairs, results):
+        scores = [x["score"] for x in res if x["score"] is not None]
+        acc = round(sum(scores) / len(scores), 3) if scores else None
+        out.append((clf, v, acc))
     return spark.createDataFrame(out, f"classifier string, {option} string, accuracy double")
 
 
@@ -632,17 +637,18 @@ def grid_search_forest(spark: SparkSession, folder: str) -> DataFrame:
     fold_table = folds.shuffled_kfold(raw, "encounter_id", N_FOLDS, SEED)
     data = _with_folds(spark, folder, fold_table, "encounter_id").cache()
     r = _roles()
+    points = [(t, sh) for t in GRID_TREES for sh in GRID_SHARES]
+    candidates = [
+        ((lambda: feat.EncounterFeatures(r.categorical, r.numeric, encoder="one_hot",
+                                         scaler="standard")),
+         (lambda n, t=t, sh=sh: models.random_forest(n_trees=t, feature_share=sh, seed=SEED)))
+        for t, sh in points]
+    results = evaluate_candidates(data, N_FOLDS, candidates, metric="auc",
+                                  parallelism=PARALLEL_FITS)
     rows = []
-    for trees in GRID_TREES:
-        for share in GRID_SHARES:
-            res = cross_validate(
-                data, N_FOLDS,
-                lambda: feat.EncounterFeatures(r.categorical, r.numeric, encoder="one_hot",
-                                               scaler="standard"),
-                lambda n: models.random_forest(n_trees=trees, feature_share=share, seed=SEED),
-                metric="auc")
-            scores = [x["score"] for x in res if x["score"] is not None]
-            rows.append((trees, share, sum(scores) / len(scores) if scores else None))
+    for (trees, share), res in zip(points, results):
+        scores = [x["score"] for x in res if x["score"] is not None]
+        rows.append((trees, share, sum(scores) / len(scores) if scores else None))
     valid = [x for x in rows if x[2] is not None and not math.isnan(x[2])]
     best = max(valid, key=lambda x: (x[2], -x[0], -x[1])) if valid else None
     out = [(t, s, a, best is not None and (t, s) == best[:2]) for t, s, a in rows]

@@ -46,3 +46,25 @@ def test_category_cardinality_estimate_within_five_percent(spark, data_dir):
     assert set(exact) == set(est)
     for c, n in exact.items():
         assert abs(est[c] - n) <= 0.05 * n
+
+
+def test_misra_gries_bounds_with_heavy_pruning(spark):
+    import random
+    from collections import Counter
+
+    from seqtab.operators import heavy
+
+    rng = random.Random(4)
+    k, phi, eps = 4, 0.05, 0.02
+    # reads mixing a planted frequent motif with random bases, so the
+    # 100-counter summaries overflow and prune many times
+    seqs = ["".join(rng.choice("ACGTN") for _ in range(rng.randint(0, 40)))
+            + ("ACGT" * rng.randint(0, 3)) for _ in range(400)]
+    df = spark.createDataFrame([(s,) for s in seqs], "line string").repartition(3)
+    exact = Counter(s[i:i + k] for s in seqs for i in range(len(s) - k + 1))
+    w = sum(exact.values())
+    got = {r["kmer"]: r["n_estimate"] for r in heavy.heavy_hitters(df, k, phi, eps).collect()}
+    assert {m for m, n in exact.items() if n >= phi * w} <= set(got)
+    for m, est in got.items():
+        assert exact[m] >= (phi - eps) * w
+        assert exact[m] <= est <= exact[m] + eps * w

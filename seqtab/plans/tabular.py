@@ -466,7 +466,8 @@ def _feature_vectors(spark: SparkSession, folder: str, scaler: str) -> DataFrame
     chain = feat.EncounterFeatures(r.categorical, r.numeric, encoder="one_hot", scaler=scaler)
     model = chain.fit(clean)
     vec = model.transform(clean.dropDuplicates(["encounter_id"]))
-    return feat.vector_entries(vec, "encounter_id")
+    entries = feat.layout_entries(vec, "encounter_id", model)
+    return entries if entries is not None else feat.vector_entries(vec, "encounter_id")
 
 
 def simple_features(spark: SparkSession, folder: str) -> DataFrame:

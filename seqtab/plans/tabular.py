@@ -470,6 +470,54 @@ def _feature_vectors(spark: SparkSession, folder: str, scaler: str) -> DataFrame
     return entries if entries is not None else feat.vector_entries(vec, "encounter_id")
 
 
+def _features_sql(scaler: str) -> str:
+    """Reference SQL for the non-zero feature entries of the one-hot preparation."""
+    cats = list(_ROLES.categorical)
+    nums = list(_ROLES.numeric)
+    order = ", ".join(f"('{c}', {i})" for i, c in enumerate(cats))
+    norder = ", ".join(f"('{c}', {i})" for i, c in enumerate(nums))
+    d_cat = " UNION ALL ".join(
+        f"SELECT encounter_id, '{c}' AS \"column\", {c} AS value FROM d" for c in cats)
+    d_num = " UNION ALL ".join(
+        f"SELECT encounter_id, '{c}' AS \"column\", CAST({c} AS DOUBLE) AS value FROM d"
+        for c in nums)
+    x = "coalesce(dn.value, nm.mean)"
+    value = x if scaler == "none" else f"({x} - nm.mean) / nm.scale"
+    return f"""
+WITH clean AS ({_CLEAN_SQL}),
+lf AS ({_unpivot_sql(cats)}),
+nl AS ({_unpivot_sql(nums, 'DOUBLE')}),
+vc AS (SELECT "column", value, count(*) AS n FROM lf WHERE value IS NOT NULL GROUP BY 1, 2),
+md AS (SELECT "column", min(value) AS mode FROM vc
+       WHERE ("column", n) IN (SELECT "column", max(n) FROM vc GROUP BY 1) GROUP BY 1),
+voc AS (SELECT "column", value, row_number() OVER (PARTITION BY "column" ORDER BY value) - 1 AS slot
+        FROM vc),
+o AS (SELECT * FROM (VALUES {order}) t("column", ord)),
+w AS (SELECT o."column", o.ord, count(voc.value) AS width FROM o LEFT JOIN voc USING ("column")
+      GROUP BY 1, 2),
+off AS (SELECT "column", coalesce(sum(width) OVER (ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING
+                                                   AND 1 PRECEDING), 0) AS off FROM w),
+tot AS (SELECT sum(width) AS t FROM w),
+no AS (SELECT * FROM (VALUES {norder}) t("column", ord)),
+nm0 AS (SELECT "column", avg(value) AS mean, count(value) AS k, count(*) AS r, var_pop(value) AS v
+        FROM nl GROUP BY 1),
+nm AS (SELECT nm0."column", mean,
+              CASE WHEN coalesce(v, 0) * k / r > 0 THEN sqrt(v * k / r) ELSE 1.0 END AS scale,
+              row_number() OVER (ORDER BY no.ord) - 1 AS j
+       FROM nm0 JOIN no USING ("column") WHERE k > 0),
+d AS (SELECT DISTINCT ON (encounter_id) * FROM clean),
+dc AS ({d_cat}),
+dn AS ({d_num}),
+cat AS (SELECT dc.encounter_id, CAST(off.off + voc.slot AS INTEGER) AS feature, 1.0 AS value
+        FROM dc JOIN md USING ("column")
+        JOIN voc ON voc."column" = dc."column" AND voc.value = coalesce(dc.value, md.mode)
+        JOIN off ON off."column" = dc."column"),
+num AS (SELECT dn.encounter_id, CAST(tot.t + nm.j AS INTEGER) AS feature, {value} AS value
+        FROM dn JOIN nm USING ("column") CROSS JOIN tot)
+SELECT * FROM cat UNION ALL SELECT * FROM num WHERE value <> 0
+"""
+
+
 def simple_features(spark: SparkSession, folder: str) -> DataFrame:
     """Non-zero entries of the minimal preparation's feature vector per encounter."""
     return _feature_vectors(spark, folder, "none")
@@ -480,6 +528,10 @@ def flexible_features(spark: SparkSession, folder: str) -> DataFrame:
     return _feature_vectors(spark, folder, "standard")
 
 
+SIMPLE_FEATURES_SQL = _features_sql("none")
+FLEXIBLE_FEATURES_SQL = _features_sql("standard")
+
+
 # ---------------------------------------------------------------- folds
 
 def group_kfold(spark: SparkSession, folder: str) -> DataFrame:

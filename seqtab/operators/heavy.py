@@ -113,10 +113,9 @@ def heavy_hitters(lines: DataFrame, k: int, phi: float, eps: float, line: str =
            .where(F.col("_r") == capacity + 1).select(F.col("n").alias("_cut")))
     cut = cut.unionByName(cut.sparkSession.createDataFrame([(0,)], "_cut long")).agg(
         F.max("_cut").alias("_cut"))
-    params = total.withColumn("_k", F.lit(1)).join(cut.withColumn("_k", F.lit(1)), "_k")
-    bound = F.floor(F.col("W") / (capacity + 1))
-    est = (merged.withColumn("_k", F.lit(1)).join(F.broadcast(params), "_k")
-           .withColumn("n_estimate", (F.col("n") - F.col("_cut") + bound).cast("long"))
-           .where((F.col("n") - F.col("_cut") > 0)
-                  & (F.col("n_estimate") >= F.lit(phi) * F.col("W"))))
+    w_total = total.scalar()
+    pruned = F.col("n") - cut.scalar()
+    bound = F.floor(w_total / (capacity + 1))
+    est = (merged.withColumn("n_estimate", (pruned + bound).cast("long"))
+                 .where((pruned > 0) & (F.col("n_estimate") >= F.lit(phi) * w_total)))
     return est.select(decode(F.col("code"), k, alphabet).alias("kmer"), "n_estimate")

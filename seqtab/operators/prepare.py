@@ -137,16 +137,15 @@ def uninformative_columns(raw: DataFrame) -> DataFrame:
     """
     clean = sentinel_to_null(raw)
     cols = clean.columns
-    distinct_rows = clean.distinct().agg(F.count(F.lit(1)).alias("R"), F.lit(1).alias("_k"))
+    distinct_rows = clean.distinct().agg(F.count(F.lit(1)).alias("R")).scalar()
     lf = long_form(clean, cols).where(F.col("value").isNotNull())
     nd = lf.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
     names = clean.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    nd = (names.join(nd, "column", "left")
-               .select("column", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),
-                       F.lit(1).alias("_k")))
-    joined = nd.join(F.broadcast(distinct_rows), "_k")
+    joined = (names.join(nd, "column", "left")
+                   .select("column", F.coalesce("n_distinct", F.lit(0)).cast("long")
+                           .alias("n_distinct")))
     reason = (F.when(F.col("n_distinct") <= 1, "constant")
-               .when(F.col("n_distinct") == F.col("R"), "row_id"))
+               .when(F.col("n_distinct") == distinct_rows, "row_id"))
     return (joined.select("column", "n_distinct", reason.alias("reason"))
                   .where(F.col("reason").isNotNull()))
 

@@ -100,6 +100,20 @@ def bin_of(value: str = "value", lo: str = "lo", hi: str = "hi", bins: int = BIN
     return F.least(F.greatest(g, F.lit(0)), F.lit(bins - 1))
 
 
+def bin_of_value(v, lo: float, hi: float, bins: int = BINS):
+    """:func:`bin_of` for fixed edges known on the driver (one column's lo and hi)."""
+    step = (hi - lo) / bins
+
+    def edge(i):
+        return F.when(i == bins, F.lit(hi)).otherwise(i * F.lit(step) + F.lit(lo))
+    v = v.cast("double")
+    g = F.floor((v - lo) * (float(bins) / (hi - lo))).cast("int")
+    g = F.least(F.greatest(g, F.lit(0)), F.lit(bins - 1))
+    g = F.when(v < edge(g), g - 1).otherwise(g)
+    g = F.when((v >= edge(g + 1)) & (g != bins - 1), g + 1).otherwise(g)
+    return F.least(F.greatest(g, F.lit(0)), F.lit(bins - 1))
+
+
 def histograms(clean: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
     """(column, bin, lo, hi, n) for every bin of every column with a non-null value."""
     edges = bin_edges(clean, columns, bins)
@@ -120,14 +134,11 @@ def histograms(clean: DataFrame, columns: Sequence[str], bins: int = BINS) -> Da
 def pair_bins_by_class(clean: DataFrame, features: Sequence[str], outcome: str,
                        bins: int = BINS) -> DataFrame:
     """Binned joint counts of each feature pair per class (the scatter panels of a pair plot)."""
-    edges = bin_edges(clean, features, bins)
-    wide = edges.groupBy().pivot("column", list(features)).agg(
-        F.first("lo").alias("lo"), F.first("hi").alias("hi"))
-    rows = clean.select(outcome, *features).withColumn("_k", F.lit(1))
-    rows = rows.join(F.broadcast(wide.withColumn("_k", F.lit(1))), "_k")
+    edges = {r["column"]: (r["lo"], r["hi"]) for r in bin_edges(clean, features, bins).collect()}
+    rows = clean.select(outcome, *features)
     binned = rows.select(outcome, *[
-        F.when(F.col(f).isNotNull(),
-               bin_of(f, f"{f}_lo", f"{f}_hi", bins)).alias(f"{f}__bin") for f in features
+        (F.when(F.col(f).isNotNull(), bin_of_value(F.col(f), edges[f][0], edges[f][1], bins))
+         if f in edges else F.lit(None).cast("int")).alias(f"{f}__bin") for f in features
     ], *[F.col(f).isNotNull().alias(f"{f}__ok") for f in features])
     pairs = [(x, y) for i, x in enumerate(features) for y in features[i + 1:]]
     cells = F.array(*[F.struct(F.lit(x).alias("x_column"), F.lit(y).alias("y_column"),

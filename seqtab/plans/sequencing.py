@@ -305,25 +305,20 @@ SELECT n AS multiplicity, count(*) AS n_kmers FROM ({_K21_COUNTS_SQL}) GROUP BY
 """
 
 
-def _k21_windows_total(lines: DataFrame) -> DataFrame:
-    acc = kmers.accepted_lines(lines)
-    return acc.agg(kmers.window_count(K21).alias("windows"))
-
-
 def approx_distinct_kmers_k21(spark: SparkSession, folder: str,
                               relative_sd: float = 0.007) -> DataFrame:
     """Exact window count and a HyperLogLog++ estimate of distinct 21-mers.
 
-    Each task folds its windows into a fixed-size sketch; sketches merge by
-    register maximum, so the estimate is independent of partitioning and
-    order, and no window is shuffled.
+    Both come from one aggregation over the windows: each task folds its
+    windows into a fixed-size sketch, sketches merge by register maximum
+    (so the estimate does not depend on partitioning or order), and no
+    window is shuffled.
     """
     acc = kmers.accepted_lines(_spread_lines(spark, folder))
     wins = kmers._with_windows(acc, K21, "line", None, [], as_binary=True)
-    est = wins.agg(F.approx_count_distinct("kmer", rsd=relative_sd).cast("double")
-                   .alias("distinct_estimate"), F.lit(1).alias("_k"))
-    total = _k21_windows_total(_lines(spark, folder)).withColumn("_k", F.lit(1))
-    return total.join(est, "_k").select("windows", "distinct_estimate")
+    return wins.agg(F.count(F.lit(1)).cast("long").alias("windows"),
+                    F.approx_count_distinct("kmer", rsd=relative_sd).cast("double")
+                    .alias("distinct_estimate"))
 
 
 def heavy_kmers_k21(spark: SparkSession, folder: str, phi: float = HEAVY_PHI,

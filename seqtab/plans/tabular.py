@@ -379,14 +379,12 @@ def normalize_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each encounter's mean-imputed numeric values scaled to unit length."""
     clean = _clean(spark, folder)
     num = list(_roles().numeric)
-    means = (prepare.long_form(clean, num, "double").groupBy("column")
-             .agg(F.avg("value").alias("m")))
-    wide = means.groupBy().pivot("column", num).agg(F.first("m")).withColumn("_k", F.lit(1))
-    one = clean.select("encounter_id", *num).dropDuplicates(["encounter_id"]).withColumn("_k", F.lit(1))
-    j = one.join(F.broadcast(wide.select("_k", *[F.col(c).alias(f"_m_{c}") for c in num])), "_k")
-    filled = [F.coalesce(F.col(c).cast("double"), F.col(f"_m_{c}")) for c in num]
+    means = clean.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in num]).first()
+    one = clean.select("encounter_id", *num).dropDuplicates(["encounter_id"])
+    num = [c for c in num if means[c] is not None]
+    filled = [F.coalesce(F.col(c).cast("double"), F.lit(means[c])) for c in num]
     norm = F.sqrt(sum((x * x for x in filled), F.lit(0.0)))
-    vals = j.select("encounter_id", norm.alias("_norm"), *[x.alias(c) for x, c in zip(filled, num)])
+    vals = one.select("encounter_id", norm.alias("_norm"), *[x.alias(c) for x, c in zip(filled, num)])
     lf = vals.unpivot(["encounter_id", "_norm"], num, "column", "value")
     return lf.select("encounter_id", "column",
                      F.when(F.col("_norm") > 0, F.col("value") / F.col("_norm"))
@@ -419,21 +417,19 @@ def target_encode(spark: SparkSession, folder: str) -> DataFrame:
     lab = prepare.labelled(clean)
     cats = list(_roles().categorical)
     k = len(prepare.CLASSES)
-    prior = lab.groupBy().pivot("label", list(range(k))).agg(F.count(F.lit(1)))
-    prior = prior.select(*[F.coalesce(F.col(str(i)), F.lit(0)).alias(f"_c{i}") for i in range(k)])
-    total = sum((F.col(f"_c{i}") for i in range(k)), F.lit(0))
-    prior = prior.select(F.lit(1).alias("_k"), *[(F.col(f"_c{i}") / total).alias(f"_p{i}")
-                                                   for i in range(k)])
+    counts = {r["label"]: r["n"] for r in
+              lab.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values())
+    prior = [counts.get(i, 0) / total if total else 0.0 for i in range(k)]
     lf = prepare.long_form(lab, cats, keep=["label"]).where(F.col("value").isNotNull())
     per = lf.groupBy("column", "value").pivot("label", list(range(k))).agg(F.count(F.lit(1)))
     per = per.select("column", "value", *[F.coalesce(F.col(str(i)), F.lit(0)).alias(f"_n{i}")
                                           for i in range(k)])
     n = sum((F.col(f"_n{i}") for i in range(k)), F.lit(0))
-    per = per.withColumn("n", n.cast("long")).withColumn("_k", F.lit(1))
-    j = per.join(F.broadcast(prior), "_k")
+    j = per.withColumn("n", n.cast("long"))
     w = 1.0 / (1.0 + F.exp(-(F.col("n") - 1.0)))
     cells = F.array(*[F.struct(F.lit(i).alias("class_code"),
-                               (w * F.col(f"_n{i}") / F.col("n") + (1 - w) * F.col(f"_p{i}"))
+                               (w * F.col(f"_n{i}") / F.col("n") + (1 - w) * F.lit(prior[i]))
                                .alias("encoded")) for i in range(k)])
     return (j.select("column", F.col("value").alias("category"), "n", F.explode(cells).alias("e"))
              .select("column", "category", F.col("e.class_code").cast("int").alias("class_code"),

@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 
 from seqtab.functions.dna import DNA_ALPHABET, run_id_of
 from seqtab.operators import kmers
-from seqtab.sources.text import input_files, is_first_line, one_split_per_task, read_lines
+from seqtab.sources.text import (input_files, is_first_line, one_split_per_task, read_lines,
+                                 unsplittable_skew)
 
 DEFAULT_READ_LENGTH = 100
 
@@ -49,8 +50,18 @@ def read_counts(spark: SparkSession, path: str, by: str | None = None) -> DataFr
                      F.regexp_extract(v, r" ([0-9]+)$", 1).cast("long").alias("n"))
 
 
-def _count(lines: DataFrame, k: int, read_length: int | None, by=()) -> DataFrame:
+def _count(lines: DataFrame, k: int, read_length: int | None, by=(),
+           rebalance: bool = False) -> DataFrame:
+    """Count k-mers of accepted lines; ``rebalance`` spreads them over all cores first.
+
+    Rebalancing hashes the accepted lines on their position (path, split,
+    row), a deterministic placement, so the window generation of a large
+    unsplittable file is shared by every task instead of the one that read it.
+    """
     acc = kmers.accepted_lines(lines, "line", DNA_ALPHABET)
+    if rebalance:
+        acc = acc.repartition(int(acc.sparkSession.sparkContext.defaultParallelism),
+                              "path", "split_start", "split_row")
     return kmers.kmer_counts(acc, k=k, seq="line", by=list(by), read_length=read_length)
 
 
@@ -64,10 +75,11 @@ def kmer_count_job(spark: SparkSession, input_pattern: str, output_path: str, k:
     files = input_files(spark, input_pattern)
     if not files:
         raise FileNotFoundError(input_pattern)
+    skewed = unsplittable_skew(spark, input_pattern)
     with one_split_per_task(spark):
         lines = read_lines(spark, input_pattern)
         lines = lines.where(~(is_first_line() & (F.col("path") == F.lit(files[0]))))
-        counts = _count(lines, k, read_length)
+        counts = _count(lines, k, read_length, rebalance=skewed)
         format_counts(counts).coalesce(1).write.text(output_path)
     return output_path
 
@@ -78,9 +90,10 @@ def kmer_count_per_file(spark: SparkSession, input_pattern: str, output_path: st
 
     Results land in ``<output_path>/file=<name>/``, one text file each.
     """
+    skewed = unsplittable_skew(spark, input_pattern)
     with one_split_per_task(spark):
         lines = read_lines(spark, input_pattern).where(~is_first_line())
-        counts = _count(lines, k, read_length, by=["file"])
+        counts = _count(lines, k, read_length, by=["file"], rebalance=skewed)
         (counts.repartition("file")
                .select("file", F.concat_ws(" ", "kmer", F.col("n").cast("string")).alias("value"))
                .write.partitionBy("file").text(output_path))
@@ -104,7 +117,8 @@ def kmer_count_per_run(spark: SparkSession, input_pattern: str, output_path: str
         lines = read_lines(spark, input_pattern).withColumn("run_id", run_id_of("file"))
         lines = lines.join(F.broadcast(first), "run_id", "left")
         lines = lines.where(~(is_first_line() & (F.col("path") == F.col("_first_path"))))
-        counts = _count(lines, k, read_length, by=["run_id"])
+        counts = _count(lines, k, read_length, by=["run_id"],
+                        rebalance=unsplittable_skew(spark, input_pattern))
         (counts.repartition("run_id")
                .select("run_id", F.concat_ws(" ", "kmer", F.col("n").cast("string")).alias("value"))
                .write.partitionBy("run_id").text(output_path))
@@ -152,7 +166,7 @@ def restartable_kmer_count(spark: SparkSession, input_pattern: str, work_dir: st
     while todo and (max_batches is None or ran < max_batches):
         batch, todo = todo[:files_per_batch], todo[files_per_batch:]
         lines = read_lines(spark, batch)
-        counts = _count(lines, k, read_length)
+        counts = _count(lines, k, read_length, rebalance=unsplittable_skew(spark, batch))
         attempt = uuid.uuid4().hex
         counts.write.parquet(f"{work_dir}/parts/attempt={attempt}")
         spark.createDataFrame([(next_batch, p, attempt) for p in batch], _PROGRESS) \

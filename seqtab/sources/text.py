@@ -66,3 +66,25 @@ def input_files(spark: SparkSession, paths) -> list[str]:
     """The files a path pattern resolves to (a listing; no file is opened)."""
     return sorted(canonical_path(p)
                   for p in spark.read.option("lineSep", "\n").text(paths).inputFiles())
+
+
+def input_file_sizes(spark: SparkSession, paths) -> list[tuple[str, int]]:
+    """(path, bytes) of the matched files, from the listing only (no file is opened)."""
+    listing = (spark.read.format("binaryFile").load(paths)
+                    .select("path", "length").collect())
+    return sorted((canonical_path(r["path"]), int(r["length"])) for r in listing)
+
+
+def unsplittable_skew(spark: SparkSession, paths, cores: int | None = None) -> bool:
+    """True when reading ``paths`` would leave most cores idle or one task far behind.
+
+    Gzip files are read by one task each, so either there are fewer files
+    than cores, or the largest file holds more than two cores' fair share
+    of all bytes.
+    """
+    sizes = [n for _, n in input_file_sizes(spark, paths)]
+    if not sizes:
+        return False
+    cores = cores or int(spark.sparkContext.defaultParallelism)
+    total = sum(sizes)
+    return len(sizes) < cores or max(sizes) > 2 * total / cores

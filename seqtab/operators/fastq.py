@@ -48,7 +48,7 @@ def fastq_blocks(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) ->
     return inside.unionByName(edge)
 
 
-def block_reason(b: DataFrame | None = None) -> Column:
+def block_reason() -> Column:
     """Null for a valid block, else the first failing check."""
     return (F.when(F.col("n_lines") < 4, F.lit("incomplete"))
              .when(~F.col("l1").startswith("@"), F.lit("bad_header"))
@@ -87,11 +87,24 @@ def fastq_quarantine(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES)
     return quarantine_of(classified_blocks(lines, bucket_lines))
 
 
-def base_composition(records: DataFrame) -> DataFrame:
-    """Per file, occurrences of each sequence character, lower case folded to upper."""
-    chars = records.select("file", F.explode(F.split(F.upper("seq"), "")).alias("base"))
-    return (chars.where(F.col("base") != "")
-                 .groupBy("file", "base").agg(F.count(F.lit(1)).alias("n")))
+def base_composition(records: DataFrame, common: str = "ACGTN") -> DataFrame:
+    """Per file, occurrences of each sequence character, lower case folded to upper.
+
+    The ``common`` letters are counted per read by length differences, so a
+    read yields one row per common letter plus one per other character
+    (usually none) instead of one row per base; the per-file sums then come
+    from a partial aggregation.
+    """
+    up = F.upper("seq")
+    counted = [F.struct(F.lit(b).alias("base"),
+                        (F.length(up) - F.length(F.translate(up, b, ""))).alias("n"))
+               for b in common]
+    rest = F.transform(F.split(F.translate(up, common, ""), ""),
+                       lambda ch: F.struct(ch.alias("base"), F.lit(1).alias("n")))
+    cells = F.concat(F.array(*counted), rest)
+    exploded = records.select("file", F.explode(cells).alias("c")).select("file", "c.*")
+    return (exploded.where((F.col("base") != "") & (F.col("n") > 0))
+                    .groupBy("file", "base").agg(F.sum("n").cast("long").alias("n")))
 
 
 def read_length_histogram(records: DataFrame) -> DataFrame:

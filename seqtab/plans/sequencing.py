@@ -18,9 +18,6 @@ from seqtab.sources import tables
 # Population searched for by the sample-selection job.
 SELECTION_TERM = "Vardeni"
 
-# Read length assumed by the fixed-length counting rule.
-FIXED_READ_LENGTH = 100
-
 _ACCEPTED = "regexp_full_match(line, '[ACGTN]*')"
 
 

@@ -74,3 +74,13 @@ def test_merge_is_additive_and_ignores_a_repeated_batch(spark):
     assert jobs.merge_batch_into_totals(spark, d, b, "two")
     assert not jobs.merge_batch_into_totals(spark, d, b, "two")
     assert _as_dict(jobs.read_totals(spark, d)) == {("AAA",): 3, ("CCC",): 5}
+
+
+def test_command_line_runs_the_whole_job(spark):
+    from seqtab import cli
+
+    d = _stage()
+    out = os.path.join(d, "cli-out")
+    assert cli.main(["kmer-count", f"{d}/*.fastq.gz", "3", out, "--read-length", "0"]) == 0
+    got = _as_dict(jobs.read_counts(spark, out))
+    assert got == {("CCC",): 1, ("GGG",): 2, ("TTT",): 2, ("ACG",): 1, ("CGT",): 1}

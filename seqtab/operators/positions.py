@@ -102,3 +102,29 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], out: str = "rank",
     return (local.join(F.broadcast(offsets), "_pid", "inner")
                  .withColumn(out, (F.col("_off") + F.col("_rn")).cast("int"))
                  .drop("_pid", "_rn", "_off"))
+
+
+def running_total_before(df: DataFrame, key: str, order: str, value: str,
+                         out: str = "_before", num_partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over earlier rows of the same ``key`` in ``order``.
+
+    ``(key, order)`` must be unique. Rows are range-partitioned on it, summed
+    inside each range, and shifted by the totals of the earlier ranges of the
+    same key, taken from a table with one row per range and key (a bound
+    known in advance, so it is broadcast). A key holding most rows is thus
+    spread over many tasks.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parted = df.repartitionByRange(n, F.col(key), F.col(order)).withColumn(
+        "_pid", F.spark_partition_id())
+    inside = Window.partitionBy("_pid", key).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = parted.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    totals = parted.groupBy("_pid", key).agg(F.sum(value).alias("_t"))
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", key, F.coalesce(F.sum("_t").over(earlier), F.lit(0))
+                            .alias("_o"))
+    return (local.join(F.broadcast(offsets), ["_pid", key])
+                 .withColumn(out, F.col("_o") + F.col("_local"))
+                 .drop("_pid", "_local", "_o"))

@@ -97,3 +97,16 @@ def test_records_parse_fields(spark):
     rec = fastq.fastq_records(_table(spark, rows)).collect()[0]
     assert (rec["run_id"], rec["mate"], rec["read_id"], rec["seq"], rec["qual"]) == \
         ("XR1", 2, "XR1.1", "ACGTN", "IIIII")
+
+
+def test_running_total_before_matches_brute_force(spark):
+    rows = [(k, s, (s * 7 + len(k) + (k == "b")) % 5) for k in ("a", "b") for s in range(40)]
+    df = spark.createDataFrame(rows, "k string, s int, v long")
+    got = positions.running_total_before(df, "k", "s", "v", out="b", num_partitions=5).collect()
+    expect = {}
+    for k in ("a", "b"):
+        acc = 0
+        for _, s, v in sorted(r for r in rows if r[0] == k):
+            expect[(k, s)] = acc
+            acc += v
+    assert {(r["k"], r["s"]): r["b"] for r in got} == expect

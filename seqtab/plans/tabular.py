@@ -8,6 +8,7 @@ deterministic results for the test suite.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from seqtab.session import scratch_dir
 from seqtab.sources import tables
 from seqtab.sources.tables import ENCOUNTER_COLUMNS
 
+_log = logging.getLogger("seqtab")
+
 # The four numeric features of the pair plot, in plot order.
 PAIR_FEATURES = ("time_in_hospital", "num_lab_procedures", "num_medications", "number_diagnoses")
 
@@ -583,7 +586,7 @@ def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_dir(spark, "decision-tree-model")
     model, pred = fit_and_predict(spark, folder, "decision_tree", "none", "one_hot", save_to=path)
     tree = model.stages[-1]
-    spark.sparkContext.setJobDescription(f"decision tree trained on {tree.numFeatures} features")
+    _log.info("decision tree trained on %d features; model saved to %s", tree.numFeatures, path)
     return pred
 
 

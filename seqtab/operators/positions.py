@@ -90,6 +90,8 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], out: str = "rank",
     Rows are range-partitioned on the order, ranked inside each range, and
     shifted by the row count of the earlier ranges; the offsets table has one
     row per range partition, a size bound known in advance, so it is broadcast.
+    The partition count is explicit so that the ranges cannot be re-cut at run
+    time: both the ranking and the counting branch must see the same ranges.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -78,8 +78,15 @@ def kmer_counts(lines: DataFrame, k: int = 3, seq: str = "line",
 
 def kmer_counts_per_read(lines: DataFrame, k: int = 3, seq: str = "line",
                          read_key: Sequence[str] = ("file", "line_no")) -> DataFrame:
-    """Occurrences of each k-mer within each read (one row per read and k-mer)."""
-    return kmer_counts(lines, k=k, seq=seq, by=read_key)
+    """Occurrences of each k-mer within each read (one row per read and k-mer).
+
+    The lines are hash-partitioned on the read key before windows are cut,
+    so every read's windows are counted in the task that holds the read and
+    the aggregation needs no shuffle of its own: one read moves once, instead
+    of one partial count per distinct k-mer of the read.
+    """
+    keys = list(read_key)
+    return kmer_counts(lines.repartition(*keys), k=k, seq=seq, by=keys)
 
 
 def merge_counts(*tables: DataFrame, by: Sequence[str] = ()) -> DataFrame:

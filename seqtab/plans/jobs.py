@@ -9,6 +9,9 @@
   durable progress table, so a stopped run resumes without double counting.
 * :func:`merge_batch_into_totals` - add a batch's counts to a totals table,
   ignoring a batch that was already merged.
+* :func:`parse_fastq_files`, :func:`parse_sequence_index`, :func:`write_fetch_list`
+  and :func:`write_clean_encounters` - the parsing and selection steps that turn
+  raw inputs into tables, each writing its result and its quarantine.
 
 Counting uses the fixed-length rule by default (every
 accepted line yields ``read_length - k + 1`` keys, short or empty past its
@@ -17,6 +20,7 @@ end); ``read_length=None`` counts real windows only.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seqtab.functions.dna import DNA_ALPHABET, run_id_of
-from seqtab.operators import kmers
+from seqtab.operators import fastq, index, kmers, prepare
+from seqtab.sources import tables
 from seqtab.sources.text import (input_files, is_first_line, one_split_per_task, read_lines,
-                                 unsplittable_skew)
+                                 read_numbered_lines, unsplittable_skew)
 
 DEFAULT_READ_LENGTH = 100
 
+_log = logging.getLogger("seqtab")
+
 
 def format_counts(counts: DataFrame) -> DataFrame:
     """One text column: '<kmer> <n>' (an empty k-mer gives a line starting with a space)."""
@@ -225,3 +232,69 @@ def merge_batch_into_totals(spark: SparkSession, totals_dir: str, batch: DataFra
     spark.createDataFrame([(batch_id, new_v, folder)], "batch_id string, version int, folder string") \
          .write.mode("append").parquet(f"{totals_dir}/batches")
     return True
+
+
+# ---------------------------------------------------------------- parsing jobs
+
+def parse_fastq_files(spark: SparkSession, input_pattern: str, reads_path: str,
+                      quarantine_path: str) -> tuple[str, str]:
+    """Parse gzip FASTQ files into a reads table (partitioned by run) and a quarantine.
+
+    Lines keep their carriage returns when read; record validation removes
+    one per line, as for the stored lines. The blocks are computed once and
+    persisted so that both tables come from the same pass over the files.
+    """
+    with one_split_per_task(spark):
+        lines = read_numbered_lines(spark, input_pattern)
+        blocks = fastq.classified_blocks(lines).persist()
+        try:
+            fastq.records_of(blocks).write.partitionBy("run_id").parquet(reads_path)
+            fastq.quarantine_of(blocks).write.parquet(quarantine_path)
+        finally:
+            blocks.unpersist()
+    return reads_path, quarantine_path
+
+
+def parse_sequence_index(spark: SparkSession, index_path: str, table_path: str,
+                         quarantine_path: str) -> tuple[str, str]:
+    """Write the typed sequence index and, separately, its lines with a wrong field count."""
+    with one_split_per_task(spark):
+        lines = read_numbered_lines(spark, index_path).select("line_no", "line").persist()
+        try:
+            index.parse_index(lines).write.parquet(table_path)
+            index.index_quarantine(lines).write.parquet(quarantine_path)
+        finally:
+            lines.unpersist()
+    return table_path, quarantine_path
+
+
+def write_fetch_list(spark: SparkSession, index_path: str, term: str, out_path: str) -> int:
+    """Write the URLs of the index lines selected by ``term``, one per line.
+
+    A selected line without a URL is not an error: it is left out of the
+    list, logged with its line number, and counted in the return value.
+    """
+    with one_split_per_task(spark):
+        lines = read_numbered_lines(spark, index_path).select("line_no", "line")
+        picked = index.sample_selection(lines, term).persist()
+        try:
+            picked.where(F.col("url").isNotNull()).select(F.col("url").alias("value")) \
+                  .coalesce(1).write.text(out_path)
+            missing = [r["line_no"] for r in
+                       picked.where(F.col("url").isNull()).select("line_no").limit(1000).collect()]
+            n_missing = picked.where(F.col("url").isNull()).count()
+        finally:
+            picked.unpersist()
+    if n_missing:
+        _log.warning("%d selected index lines have no read-file URL (first: %s)",
+                     n_missing, missing[:20])
+    return n_missing
+
+
+def write_clean_encounters(spark: SparkSession, folder: str, out_path: str) -> str:
+    """Check the encounter table's schema, clean it and write group, label and features.
+
+    A missing or retyped column raises before anything is written.
+    """
+    prepare.load_encounters(tables.encounters(spark, folder)).write.parquet(out_path)
+    return out_path

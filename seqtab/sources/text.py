@@ -16,7 +16,7 @@ from __future__ import annotations
 import contextlib
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqtab.session import sql_conf
@@ -88,3 +88,24 @@ def unsplittable_skew(spark: SparkSession, paths, cores: int | None = None) -> b
     cores = cores or int(spark.sparkContext.defaultParallelism)
     total = sum(sizes)
     return len(sizes) < cores or max(sizes) > 2 * total / cores
+
+
+def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
+    """(file, line_no, line): every line with its 0-based number within its file.
+
+    Must run under :func:`one_split_per_task`. A gzip file is one split, so
+    its line number is the row number within the split. When some input can
+    be split, each split's first line number is the running total of the
+    line counts of the file's earlier splits: a table with one row per split
+    (a bound known from the listing), so it is broadcast.
+    """
+    lines = read_lines(spark, paths)
+    if all(p.endswith(".gz") for p in input_files(spark, paths)):
+        return lines.select("file", F.col("split_row").alias("line_no"), "line")
+    counts = lines.groupBy("path", "split_start").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select("path", "split_start",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return (lines.join(F.broadcast(offsets), ["path", "split_start"])
+                 .select("file", (F.col("_off") + F.col("split_row")).alias("line_no"), "line"))

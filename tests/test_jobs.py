@@ -6,6 +6,8 @@ import gzip
 import os
 import tempfile
 
+import pytest
+
 from seqtab.plans import jobs
 
 
@@ -84,3 +86,75 @@ def test_command_line_runs_the_whole_job(spark):
     assert cli.main(["kmer-count", f"{d}/*.fastq.gz", "3", out, "--read-length", "0"]) == 0
     got = _as_dict(jobs.read_counts(spark, out))
     assert got == {("CCC",): 1, ("GGG",): 2, ("TTT",): 2, ("ACG",): 1, ("CGT",): 1}
+
+
+def _fastq_lines():
+    # made-up records: a valid one, a bad header, a length mismatch, then an incomplete block
+    return ["@r1 x", "ACGT", "+", "IIII\r", "r2", "ACGT", "+", "IIII",
+            "@r3", "ACG", "+", "II", "@r4", "AC"]
+
+
+def test_parse_fastq_files_numbers_lines_across_splits(spark):
+    from seqtab.operators import fastq
+    from seqtab.session import sql_conf
+
+    d = tempfile.mkdtemp(prefix="seqtab-fq-")
+    lines = _fastq_lines()
+    _write(d, "s1_1.fastq.gz", lines)
+    with open(os.path.join(d, "s2_2.fastq"), "w", newline="") as fh:
+        fh.write("".join(line + "\n" for line in lines))
+    with sql_conf(spark, spark__sql__files__maxPartitionBytes=16):
+        reads, bad = jobs.parse_fastq_files(spark, f"{d}/s*", os.path.join(d, "reads"),
+                                            os.path.join(d, "quarantine"))
+    table = spark.createDataFrame(
+        [(f, i, line) for f in ("s1_1.fastq.gz", "s2_2.fastq") for i, line in enumerate(lines)],
+        "file string, line_no long, line string")
+    want = {(r["file"], r["record_no"], r["reason"]) for r in fastq.fastq_quarantine(table).collect()}
+    got = {(r["file"], r["record_no"], r["reason"]) for r in spark.read.parquet(bad).collect()}
+    assert got == want
+    rec = {(r["file"], r["record_no"], r["seq"], r["run_id"]) for r in spark.read.parquet(reads).collect()}
+    assert rec == {("s1_1.fastq.gz", 0, "ACGT", "s1"), ("s2_2.fastq", 0, "ACGT", "s2")}
+
+
+def _index_lines():
+    # a made-up index: header, comment, one well-formed line and one cut short
+    fields = ["ftp://x/R1/R1_1.fastq.gz", "md5", "R1", "S", "Vardeni cohort", "C", "SB",
+              "2009/06/12", "SM", "SM", "VRD", "EX", "P", "M", "L", "RN", "RB", "0", "PAIRED",
+              "ftp://x/R1/R1_2.fastq.gz", "0", "", "", "10", "1000", "G"]
+    return ["FASTQ_FILE\tMD5", "# note", "\t".join(fields), "ftp://x/R2.fastq.gz\tVardeni"]
+
+
+def test_parse_sequence_index_and_fetch_list(spark):
+    d = tempfile.mkdtemp(prefix="seqtab-index-")
+    path = os.path.join(d, "index.tsv")
+    with open(path, "w") as fh:
+        fh.write("\n".join(_index_lines()) + "\n")
+    table, quarantine = jobs.parse_sequence_index(spark, path, os.path.join(d, "t"),
+                                                  os.path.join(d, "q"))
+    rows = spark.read.parquet(table).collect()
+    assert len(rows) == 1 and rows[0]["line_no"] == 2 and str(rows[0]["submission_date"]) == "2009-06-12"
+    assert [(r["line_no"], r["n_fields"]) for r in spark.read.parquet(quarantine).collect()] == [(3, 2)]
+    missing = jobs.write_fetch_list(spark, path, "Vardeni", os.path.join(d, "fetch"))
+    urls = [r["value"] for r in spark.read.text(os.path.join(d, "fetch")).collect()]
+    assert missing == 0
+    assert sorted(urls) == ["ftp://x/R1/R1_1.fastq.gz", "ftp://x/R2.fastq.gz"]
+    assert jobs.write_fetch_list(spark, path, "note", os.path.join(d, "fetch2")) == 1
+
+
+def test_clean_encounters_job_checks_the_schema(spark, data_dir):
+    from seqtab.sources.tables import SchemaMismatch
+
+    d = tempfile.mkdtemp(prefix="seqtab-enc-")
+    src = os.path.join(data_dir, "sf0.001")
+    out = jobs.write_clean_encounters(spark, src, os.path.join(d, "clean"))
+    clean = spark.read.parquet(out)
+    assert clean.count() == spark.read.parquet(f"{src}/encounters.parquet").count()
+    assert "examide" not in clean.columns and clean.columns[:2] == ["group", "label"]
+    from pyspark.sql import functions as F
+    raw = spark.read.parquet(f"{src}/encounters.parquet")
+    # a made-up retyped copy of the table: one integer column stored as text
+    bad = raw.withColumn("time_in_hospital", F.col("time_in_hospital").cast("string"))
+    os.makedirs(os.path.join(d, "bad"))
+    bad.write.parquet(os.path.join(d, "bad", "encounters.parquet"))
+    with pytest.raises(SchemaMismatch):
+        jobs.write_clean_encounters(spark, os.path.join(d, "bad"), os.path.join(d, "clean2"))

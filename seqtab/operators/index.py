@@ -9,6 +9,8 @@ of failing the job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -159,14 +161,29 @@ def staged_file_listing(listing: DataFrame) -> DataFrame:
     return listing.select("path", name.alias("name"), "length", file_kind(name).alias("kind"))
 
 
-def list_folder(spark, folder: str, recursive: bool = True) -> DataFrame:
-    """List a folder's files with sizes and times, without reading their contents.
+def list_folder(spark, folder: str) -> DataFrame:
+    """Every file under ``folder`` (recursively) with its size, time, copies and owner.
 
-    Spark's binary file source only opens a file when its ``content`` column
-    is selected; this projection never selects it.
+    This is a metadata listing through the Hadoop file system, as a shell
+    listing would do: no file is opened. Spark's own file sources are not
+    used because they hide unfinished copies ('._COPYING_') and names
+    starting with '_' or '.', which a staging report must show. The result
+    has one row per file, so its size follows the number of files.
     """
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
-                 .load(folder).select("path", "length", F.col("modificationTime").alias("modified")))
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    files = fs.listFiles(root, True)
+    rows = []
+    while files.hasNext():
+        st = files.next()
+        rows.append((st.getPath().toString(), int(st.getLen()),
+                     dt.datetime.fromtimestamp(st.getModificationTime() / 1000.0, dt.timezone.utc)
+                     .replace(tzinfo=None),
+                     int(st.getReplication()), st.getOwner() or None))
+    return spark.createDataFrame(rows, "path string, length bigint, modified timestamp_ntz, "
+                                       "replication int, owner string")
 
 
 def staging_reconciliation(selection: DataFrame, listing: DataFrame) -> DataFrame:

@@ -158,3 +158,19 @@ def test_clean_encounters_job_checks_the_schema(spark, data_dir):
     bad.write.parquet(os.path.join(d, "bad", "encounters.parquet"))
     with pytest.raises(SchemaMismatch):
         jobs.write_clean_encounters(spark, os.path.join(d, "bad"), os.path.join(d, "clean2"))
+
+
+def test_folder_listing_reports_sizes_and_kinds(spark):
+    from seqtab.operators import index
+
+    d = tempfile.mkdtemp(prefix="seqtab-list-")
+    os.makedirs(os.path.join(d, "retry"))
+    for name, size in [("a_1.fastq.gz", 10), ("a_1.fastq.gz._COPYING_", 3),
+                       ("a_1.fastq.gz.md5", 5), ("retry/b.fastq.gz", 7), ("README", 1)]:
+        with open(os.path.join(d, name), "wb") as fh:
+            fh.write(b"x" * size)
+    listing = index.staged_file_listing(index.list_folder(spark, d)).collect()
+    got = sorted((r["name"], r["length"], r["kind"]) for r in listing)
+    assert got == [("README", 1, "other"), ("a_1.fastq.gz", 10, "reads"),
+                   ("a_1.fastq.gz._COPYING_", 3, "partial"), ("a_1.fastq.gz.md5", 5, "checksum"),
+                   ("b.fastq.gz", 7, "reads")]

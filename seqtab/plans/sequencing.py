@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqtab.operators import fastq, heavy, index, kmers, positions
+from seqtab.functions.dna import DNA_ALPHABET
 from seqtab.operators.partitioning import spread
 from seqtab.sources import tables
 
@@ -79,10 +80,24 @@ GROUP BY 1, 2, 3
 """
 
 
-def kmer_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Pooled 3-mer counts ranked by count (descending), then k-mer."""
-    counts = kmer_counts(spark, folder)
-    ranked = positions.global_rank(counts, [F.col("n").desc(), F.col("kmer").asc()])
+# Largest ranking done in one ordered window; beyond it ranks are range-partitioned.
+SINGLE_TASK_RANK_LIMIT = 1_000_000
+
+
+def kmer_ranking(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Pooled k-mer counts ranked by count (descending), then k-mer.
+
+    The table has at most |alphabet|^k rows (125 for 3-mers), a bound known
+    before running, so a small one is ranked in one ordered window; a larger
+    key space goes through the range-partitioned global rank.
+    """
+    counts = kmers.kmer_totals(_spread_lines(spark, folder), k=k)
+    order = [F.col("n").desc(), F.col("kmer").asc()]
+    if len(DNA_ALPHABET) ** k <= SINGLE_TASK_RANK_LIMIT:
+        ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order))
+                                   .cast("int"))
+    else:
+        ranked = positions.global_rank(counts, order)
     return ranked.select("rank", "kmer", "n")
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seqtab.functions.dna import DNA_ALPHABET
 from seqtab.operators import kmers
+from seqtab.session import sql_conf
 
 
 def start_running_totals(spark: SparkSession, landing_dir: str, totals_dir: str,
@@ -30,8 +32,15 @@ def start_running_totals(spark: SparkSession, landing_dir: str, totals_dir: str,
     def publish(batch, batch_id):
         batch.write.mode("ignore").parquet(f"{totals_dir}/batch={batch_id}")
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(publish)
-                  .option("checkpointLocation", checkpoint_dir).start())
+    # The state is keyed by k-mer, so more state partitions than possible
+    # k-mers (or than cores) only add empty tasks to every micro-batch. The
+    # count is fixed when the stream first starts; a resumed stream keeps
+    # the one recorded in its checkpoint.
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                len(DNA_ALPHABET) ** k, int(spark.sparkContext.defaultParallelism))
+    with sql_conf(spark, spark__sql__shuffle__partitions=max(1, parts)):
+        return (counts.writeStream.outputMode("complete").foreachBatch(publish)
+                      .option("checkpointLocation", checkpoint_dir).start())
 
 
 def read_running_totals(spark: SparkSession, totals_dir: str) -> DataFrame:

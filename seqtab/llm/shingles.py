@@ -51,7 +51,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[ends[0] : ends[-1]], ends - ends[0]
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word in ``data`` and where it starts."""
     letters = ~_SPACE[data]
     edges = np.flatnonzero(np.diff(np.concatenate(([False], letters, [False]))))
@@ -70,7 +70,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     row = 0
     while row < len(column):
         last = max(row + 1, int(np.searchsorted(ends, ends[row] + CHUNK_BYTES, "right")) - 1)
-        words, starts = _word_hashes(data[ends[row] : ends[last]])
+        words, starts = word_hashes(data[ends[row] : ends[last]])
         # A word that touches the row border would join two rows: hash such rows alone.
         cuts = np.searchsorted(starts, ends[row : last + 1] - ends[row])
         runs = words[: max(0, len(words) - width + 1)].copy()

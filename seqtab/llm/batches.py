@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -35,3 +36,38 @@ def map_slices(rows: DataFrame, schema: str,
                  for x in apply(piece)], names=fields)
 
     return rows.mapInArrow(run, schema)
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by their first ``keys`` columns, which hold integers, as one batch per
+    key of at least two rows. Only one Arrow batch and one key's rows are in memory."""
+    rest: pa.RecordBatch | None = None
+    for batch in batches:
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        if not rows.num_rows:
+            continue
+        changes = np.zeros(rows.num_rows - 1, bool)
+        for k in range(keys):
+            column = rows.column(k).to_numpy(zero_copy_only=False)
+            changes |= column[1:] != column[:-1]
+        starts = np.concatenate(([0], np.flatnonzero(changes) + 1))
+        for start, length in zip(starts[:-1], np.diff(starts)):
+            if length > 1:
+                yield rows.slice(start, length)
+        rest = rows.slice(starts[-1])
+    if rest is not None and rest.num_rows > 1:
+        yield rest
+
+
+def linked_labels(first: np.ndarray, second: np.ndarray, n: int) -> np.ndarray:
+    """For 0 to n - 1 the smallest number each is connected with by the given links."""
+    label = np.arange(n)
+    while True:
+        low = np.minimum(label[first], label[second])
+        new = label.copy()
+        np.minimum.at(new, first, low)
+        np.minimum.at(new, second, low)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new

@@ -38,9 +38,9 @@ def map_slices(rows: DataFrame, schema: str,
     return rows.mapInArrow(run, schema)
 
 
-def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
+def runs(batches: Iterator[pa.RecordBatch], keys: int, least: int = 2) -> Iterator[pa.RecordBatch]:
     """Rows sorted by their first ``keys`` columns, which hold integers, as one batch per
-    key of at least two rows. Only one Arrow batch and one key's rows are in memory."""
+    key of at least ``least`` rows. Only one Arrow batch and one key's rows are in memory."""
     rest: pa.RecordBatch | None = None
     for batch in batches:
         rows = batch if rest is None else pa.concat_batches([rest, batch])
@@ -52,10 +52,10 @@ def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatc
             changes |= column[1:] != column[:-1]
         starts = np.concatenate(([0], np.flatnonzero(changes) + 1))
         for start, length in zip(starts[:-1], np.diff(starts)):
-            if length > 1:
+            if length >= least:
                 yield rows.slice(start, length)
         rest = rows.slice(starts[-1])
-    if rest is not None and rest.num_rows > 1:
+    if rest is not None and rest.num_rows >= least:
         yield rest
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from seqtab.llm.batches import linked_labels, map_slices, runs
 from seqtab.llm.components import connected_components
-from seqtab.llm.shared import saved
+from seqtab.llm.shared import in_blocks, saved
 
 TABLES = 8
 # Hashes that make up a bucket. Each table looks into the best bucket and one next best per hash.
@@ -129,14 +129,8 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame
                              "id long, copies long, places array<long>, codes binary, vector binary", lambda: hashed))
     placed = coded.select("id", "copies", "codes", "vector", F.posexplode("places").alias("at", "bucket")).withColumn(
         "table", F.expr(f"cast(at div {PROBES} as int)"))
-    full = (placed.groupBy(F.col("table").alias("t"), F.col("bucket").alias("b")).count().where(F.col("count") > BLOCK)
-            .select("t", "b", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
-    dealt = (placed.join(full, (F.col("table") == F.col("t")) & (F.col("bucket") == F.col("b")), "left")
-             .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("table", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "block", "id", "copies", "codes", "vector"))
+    dealt = in_blocks(placed, ["table", "bucket"], "id", BLOCK).select(
+        "table", "bucket", "low", "high", "block", "id", "copies", "codes", "vector")
     key = ["table", "bucket", "low", "high"]
 
     def compare(batches):

@@ -31,7 +31,7 @@ def text_statistics(column: pa.Array) -> np.ndarray:
     sizes = np.diff(ends)
     counts = np.bincount(np.repeat(np.arange(rows) * groups, sizes) + _GROUP_OF[data], minlength=rows * groups)
     shares = counts.reshape(rows, groups)[:, :-1] / np.maximum(sizes, 1)[:, None]
-    words, starts = word_hashes(data)
+    words, starts = word_hashes(data, ends)
     owner = np.searchsorted(ends, starts, "right") - 1
     n_words = np.maximum(np.bincount(owner, minlength=rows), 1)
     again = owner[1:][(words[1:] == words[:-1]) & (owner[1:] == owner[:-1])]

@@ -33,3 +33,20 @@ def numbered(rows: DataFrame, group: str, name: str, *identity: str) -> DataFram
     return (rows.withColumn("_row", F.row_number().over(inner)).join(offsets, same, "left")
             .withColumn(name, (F.col("_before") + F.col("_row") - 1).cast("long"))
             .drop("_part", "_group", "_at", "_before", "_row"))
+
+
+def in_blocks(rows: DataFrame, key: list[str], identity: str, size: int) -> DataFrame:
+    """Deal groups so that all pairs of a group's rows meet, about ``size`` rows at a time.
+
+    Adds ``block``, a row's own part of its group, and ``low`` and ``high``: the two parts
+    that are compared. Groups of up to ``size`` rows have one part and are not copied.
+    """
+    names = [f"_{k}" for k in key]
+    full = (rows.groupBy(*[F.col(k).alias(n) for k, n in zip(key, names)]).agg(F.count("*").alias("_n"))
+            .where(F.col("_n") > size).withColumn("_parts", F.ceil(F.col("_n") / size).cast("int")))
+    same = [F.col(k) == F.col(n) for k, n in zip(key, names)]
+    return (rows.join(full, same, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+            .withColumn("block", F.pmod(F.xxhash64(identity), F.col("_parts")).cast("int"))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+            .withColumn("low", F.least("block", "_other")).withColumn("high", F.greatest("block", "_other"))
+            .drop(*names, "_n", "_parts", "_other"))

@@ -51,17 +51,20 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[ends[0] : ends[-1]], ends - ends[0]
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word in ``data`` and where it starts."""
+def word_hashes(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word in ``data`` and where it starts; no word crosses a border."""
     letters = ~_SPACE[data]
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], letters, [False]))))
-    starts, ends = edges[::2], edges[1::2]
+    begins = letters & np.concatenate(([True], ~letters[:-1]))[: len(letters)]
+    borders = borders[borders < len(data)]
+    begins[borders] = letters[borders]
+    starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, np.uint64), starts
-    lengths = ends - starts
-    at = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    first = np.cumsum(letters)[starts] - 1
+    lengths = np.diff(np.append(first, np.count_nonzero(letters)))
+    at = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
     values = _LETTER[data[letters]] * _powers(int(lengths.max()))[at]
-    return mix(np.add.reduceat(values, np.cumsum(lengths) - lengths) + lengths.astype(np.uint64)), starts
+    return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64)), starts
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -70,9 +73,9 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     row = 0
     while row < len(column):
         last = max(row + 1, int(np.searchsorted(ends, ends[row] + CHUNK_BYTES, "right")) - 1)
-        words, starts = word_hashes(data[ends[row] : ends[last]])
-        # A word that touches the row border would join two rows: hash such rows alone.
-        cuts = np.searchsorted(starts, ends[row : last + 1] - ends[row])
+        borders = ends[row : last + 1] - ends[row]
+        words, starts = word_hashes(data[ends[row] : ends[last]], borders)
+        cuts = np.searchsorted(starts, borders)
         runs = words[: max(0, len(words) - width + 1)].copy()
         for k in range(1, width):
             runs = runs * _ODD + words[k : k + len(runs)]
@@ -82,10 +85,10 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
                 one = np.sort(runs[a : b - width + 1])
                 yield one[np.concatenate(([True], one[1:] != one[:-1]))]
             elif b > a:
-                short = np.uint64(b - a)
-                for word in words[a:b]:
-                    short = mix(np.array([short * _ODD + word]))[0]
-                yield np.array([short], np.uint64)
+                short = np.array([b - a], np.uint64)
+                for k in range(a, b):
+                    short = mix(short * _ODD + words[k : k + 1])
+                yield short
             else:
                 yield np.zeros(0, np.uint64)
         row = last

@@ -1,9 +1,9 @@
 """Links documents by the Jaccard similarity of their word shingles, exactly.
 
 1. Every document's shingles become a set of 64-bit hashes; equal sets count once.
-2. Similar sets share a hash among the first few of each in a common order. Those hashes
-   are looked up in one inverted list per hash. Hashes with long lists (common passages)
-   come last in the order, so they bring documents together only if little else is in them.
+2. The first few hashes of each set, in ascending order, go to one inverted list per hash.
+   Similar sets share more than half of them, so a set is dropped unless that many of its
+   hashes occur elsewhere. Documents that only have a passage in common end here.
 3. Documents that share a list get the same home group, and visit the homes of others that
    they share a list with.
 4. In each group an inverted index answers a T-occurrence search for every document: short
@@ -19,17 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from seqtab.llm.batches import linked_labels, map_slices, runs
 from seqtab.llm.components import connected_components
 from seqtab.llm.shared import in_blocks, saved
 from seqtab.llm.shingles import mix, shingle_sets
 
-# Documents in an inverted list from which on its hash comes last in the order.
-LONG_LIST = 64
 # Hashes that one task sorts at once, and documents that share one inverted index.
 PART_HASHES, BLOCK = 2_000_000, 400
+# How much probing a long list costs per step of binary search, relative to merging an entry.
+PROBE_COST = 0.1
 
 
 def least_overlap(n, percent: int):
@@ -37,6 +36,11 @@ def least_overlap(n, percent: int):
     return (percent * n + 99) // 100
 
 
+def first_hashes(n, percent: int):
+    """How many first hashes of a set of n are enough to share one with any similar set."""
+    return n - least_overlap(n, percent) + 1
+
+
 def _signature(shingles: np.ndarray) -> int:
     """A 64-bit name for a set; the order of its hashes is that of the set."""
     if not len(shingles):
@@ -60,7 +64,7 @@ def similar_in_group(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray,
         lists = lists[np.argsort(lengths[lists], kind="stable")]
         need = int(least_overlap(len(own), percent))
         # The longer the longest list, the more lists are worth probing instead of merging.
-        skip = min(need - 1, int(need / (0.01 * math.log2(lengths[lists[-1]] + 1) * 10 + 1)))
+        skip = min(need - 1, int(need / (PROBE_COST * math.log2(lengths[lists[-1]]) + 1)))
         short, long = lists[: len(lists) - skip], lists[len(lists) - skip :]
         n = lengths[short]
         at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(starts[short], n)
@@ -87,13 +91,12 @@ def similar_in_group(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray,
 
 
 def _inverted_lists(documents: DataFrame, width: int, percent: int, parts: int) -> DataFrame:
-    """The shared hashes among the first of each set: token, set, n, place and long."""
+    """Hashes that several sets have among their first ones: token, set, n and place."""
     def deal(rows):
         tokens, names, facts = [], [], []
         for own in shingle_sets(rows.column(0), width):
             if n := len(own):
-                # Twice as many as a pair needs: those after long lists replace them.
-                take = own[: 2 * (n - least_overlap(n, percent) + 1)]
+                take = own[: 2 * first_hashes(n, percent)]
                 tokens.append(take)
                 names.append(np.full(len(take), _signature(own)))
                 facts.append(np.stack([np.full(len(take), n), np.arange(len(take))], axis=1))
@@ -113,37 +116,39 @@ def _inverted_lists(documents: DataFrame, width: int, percent: int, parts: int)
             rows = rows[new]
             starts = np.flatnonzero(np.concatenate(([True], rows[1:, 0] != rows[:-1, 0])))
             length = np.diff(np.append(starts, len(rows)))
-            length = np.repeat(length, length)
-            rows, length = rows[length > 1], length[length > 1]
+            rows = rows[np.repeat(length, length) > 1]
             for at in range(0, len(rows), 50_000):
-                piece = slice(at, at + 50_000)
-                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows[piece].T]
-                                                 + [pa.array(length[piece] > LONG_LIST)], names=["token", "set", "n", "place", "long"])
+                columns = [pa.array(np.ascontiguousarray(c)) for c in rows[at : at + 50_000].T]
+                yield pa.RecordBatch.from_arrays(columns, names=["token", "set", "n", "place"])
 
     dealt = map_slices(documents.select("text"), "part long, hashes binary", lambda: deal)
     return (dealt.repartition("part").sortWithinPartitions("part")
-            .mapInArrow(gather, "token long, set long, n long, place long, long boolean"))
+            .mapInArrow(gather, "token long, set long, n long, place long"))
 
 
 def _groups(lists: DataFrame, percent: int) -> DataFrame:
-    """set and home: the groups in which each set meets all that it may be similar to."""
-    before = Window.partitionBy("set").orderBy("place")
-    late = F.sum(F.col("long").cast("int"))
-    first = F.col("n") - F.expr(f"({percent} * n + 99) div 100") + 1
-    # A set with more long lists than spare hashes is also looked up by its long lists.
-    lists = (lists.withColumn("_late", late.over(before)).withColumn("common", late.over(Window.partitionBy("set")) > first)
-             .where(F.when(F.col("long"), F.col("place") < first).otherwise(F.col("place") - F.col("_late") < first))
-             .select("token", "set", "long", "common", F.floor(F.log("n") / math.log(100 / percent)).cast("int").alias("size")))
+    """set and home: the groups in which each set meets all that it may be similar to.
+
+    Of the 2p hashes looked up for a set, at most p - 1 are missing from a similar one. The
+    smallest similar set has ``percent`` of the size, which gives the least number shared.
+    """
+    def first(n: str) -> str:
+        return f"({n} - ({percent} * {n} + 99) div 100 + 1)"
+
+    smallest = f"(({percent} * n + 99) div 100)"
+    shared = F.expr(f"least({first(smallest)}, {smallest} - {first(smallest)}) + 1")
     lists = saved(lists)
-    lowest = lists.where("common or not long").groupBy("token").agg(F.min("set").alias("low"))
-    home = saved(lists.join(lowest, "token").groupBy("set").agg(F.min("low").alias("home")))
-    placed = lists.join(home, "set")
-    homes = placed.select("token", F.col("home").alias("other"), F.col("size").alias("near"), F.col("common").alias("shares")).distinct()
+    close = lists.groupBy("set", "n").agg(F.count("*").alias("known")).where(F.col("known") >= shared).select("set")
+    size = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
+    lists = saved(lists.where(F.expr(f"place < {first('n')}")).join(close, "set").select("token", "set", size.alias("size")))
+    home = saved(lists.join(lists.groupBy("token").agg(F.min("set").alias("low")), "token")
+                 .groupBy("set").agg(F.min("low").alias("home")))
+    placed = saved(lists.join(home, "set"))
     # Only lists whose documents have several homes make anyone visit.
-    split = homes.groupBy("token").agg(F.min("other").alias("a"), F.max("other").alias("b")).where("a < b").select("token")
-    visits = (placed.join(split, "token", "left_semi").join(homes, "token")
-              .where((F.abs(F.col("size") - F.col("near")) <= 1)
-                     & F.when(F.col("long"), F.col("common") & (F.col("home") != F.col("other"))).otherwise(F.col("home") > F.col("other")))
+    split = placed.groupBy("token").agg(F.min("home").alias("a"), F.max("home").alias("b")).where("a < b").select("token")
+    several = placed.join(split, "token")
+    homes = several.select("token", F.col("home").alias("other"), F.col("size").alias("near")).distinct()
+    visits = (several.join(homes, "token").where((F.col("home") > F.col("other")) & (F.abs(F.col("size") - F.col("near")) <= 1))
               .select("set", F.col("other").alias("home")))
     return home.union(visits).distinct()
 

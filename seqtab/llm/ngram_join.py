@@ -3,7 +3,8 @@
 1. Every document's shingles become a set of 64-bit hashes; equal sets count once.
 2. The first few hashes of each set, in ascending order, go to one inverted list per hash.
    Similar sets share more than half of them, so a set is dropped unless that many of its
-   hashes occur elsewhere. Documents that only have a passage in common end here.
+   hashes occur elsewhere. Long lists, as common passages make them, then only matter to
+   sets with so many hashes in long lists that two of them could share nothing else.
 3. Documents that share a list get the same home group, and visit the homes of others that
    they share a list with.
 4. In each group an inverted index answers a T-occurrence search for every document: short
@@ -25,6 +26,8 @@ from seqtab.llm.components import connected_components
 from seqtab.llm.shared import in_blocks, saved
 from seqtab.llm.shingles import mix, shingle_sets
 
+# Sets in an inverted list from which on it is long.
+LONG_LIST = 64
 # Hashes that one task sorts at once, and documents that share one inverted index.
 PART_HASHES, BLOCK = 2_000_000, 400
 # How much probing a long list costs per step of binary search, relative to merging an entry.
@@ -91,18 +94,18 @@ def similar_in_group(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray,
 
 
 def _inverted_lists(documents: DataFrame, width: int, percent: int, parts: int) -> DataFrame:
-    """Hashes that several sets have among their first ones: token, set, n and place."""
+    """Hashes that several sets have among their first ones: token, set, n and long."""
     def deal(rows):
-        tokens, names, facts = [], [], []
+        tokens, names, sizes = [], [], []
         for own in shingle_sets(rows.column(0), width):
             if n := len(own):
                 take = own[: 2 * first_hashes(n, percent)]
                 tokens.append(take)
                 names.append(np.full(len(take), _signature(own)))
-                facts.append(np.stack([np.full(len(take), n), np.arange(len(take))], axis=1))
+                sizes.append(np.full(len(take), n))
         if not tokens:
             return [[], []]
-        rows = np.column_stack([np.concatenate(tokens).view(np.int64), np.concatenate(names), np.concatenate(facts)])
+        rows = np.column_stack([np.concatenate(tokens).view(np.int64), np.concatenate(names), np.concatenate(sizes)])
         part = (mix(rows[:, 0].view(np.uint64)) % np.uint64(parts)).astype(np.int64)
         rows, part = rows[order := np.argsort(part, kind="stable")], part[order]
         cuts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True])))
@@ -110,20 +113,22 @@ def _inverted_lists(documents: DataFrame, width: int, percent: int, parts: int)
 
     def gather(batches):
         for part in runs(batches, 1, least=1):
-            rows = np.frombuffer(b"".join(part.column(1).to_pylist()), np.int64).reshape(-1, 4)
+            rows = np.frombuffer(b"".join(part.column(1).to_pylist()), np.int64).reshape(-1, 3)
             rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
             new = np.concatenate(([True], (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
             rows = rows[new]
             starts = np.flatnonzero(np.concatenate(([True], rows[1:, 0] != rows[:-1, 0])))
             length = np.diff(np.append(starts, len(rows)))
-            rows = rows[np.repeat(length, length) > 1]
+            length = np.repeat(length, length)
+            rows, length = rows[length > 1], length[length > 1]
             for at in range(0, len(rows), 50_000):
                 columns = [pa.array(np.ascontiguousarray(c)) for c in rows[at : at + 50_000].T]
-                yield pa.RecordBatch.from_arrays(columns, names=["token", "set", "n", "place"])
+                columns.append(pa.array(length[at : at + 50_000] > LONG_LIST))
+                yield pa.RecordBatch.from_arrays(columns, names=["token", "set", "n", "long"])
 
     dealt = map_slices(documents.select("text"), "part long, hashes binary", lambda: deal)
     return (dealt.repartition("part").sortWithinPartitions("part")
-            .mapInArrow(gather, "token long, set long, n long, place long"))
+            .mapInArrow(gather, "token long, set long, n long, long boolean"))
 
 
 def _groups(lists: DataFrame, percent: int) -> DataFrame:
@@ -138,9 +143,10 @@ def _groups(lists: DataFrame, percent: int) -> DataFrame:
     smallest = f"(({percent} * n + 99) div 100)"
     shared = F.expr(f"least({first(smallest)}, {smallest} - {first(smallest)}) + 1")
     lists = saved(lists)
-    close = lists.groupBy("set", "n").agg(F.count("*").alias("known")).where(F.col("known") >= shared).select("set")
+    close = (lists.groupBy("set", "n").agg(F.count("*").alias("known"), F.count_if("long").alias("in_long"))
+             .where(F.col("known") >= shared).select("set", (F.col("in_long") >= shared).alias("common")))
     size = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
-    lists = saved(lists.where(F.expr(f"place < {first('n')}")).join(close, "set").select("token", "set", size.alias("size")))
+    lists = saved(lists.join(close, "set").where("common or not long").select("token", "set", size.alias("size")))
     home = saved(lists.join(lists.groupBy("token").agg(F.min("set").alias("low")), "token")
                  .groupBy("set").agg(F.min("low").alias("home")))
     placed = saved(lists.join(home, "set"))

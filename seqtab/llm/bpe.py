@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqtab.llm.batches import map_slices
 from seqtab.llm.byte_pairs import NEVER, BytePairs, byte_letters, id_bytes
-from seqtab.llm.word_tokens import CACHE_WORDS, LONGEST_CACHED, SEPARATORS, read_tokenizer
+from seqtab.llm.word_tokens import LONGEST_CACHED, SEPARATORS, read_tokenizer
 
 # The published split pattern of byte-level BPE vocabularies; white space by its Unicode property.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+CACHE_WORDS = 400_000
 # Words with the space before them: no token crosses their borders.
 _UNIT = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # Tokens that a proposal may hold have up to so many bytes, which fit one integer.

@@ -16,7 +16,7 @@ from seqtab.llm.batches import map_slices
 from seqtab.llm.byte_pairs import BytePairs, id_bytes
 
 # Words a worker's cache holds before it starts anew, and the longest word it keeps.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000
 LONGEST_CACHED = 64
 # str.split() also breaks at these four separators, which are not white space in Unicode.
 SEPARATORS = re.compile("[\x1c-\x1f]")

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqtab.session import checkpoint_root
+
 # Rows of one file per positional bucket: bounds the work of one window group.
 DEFAULT_BUCKET_LINES = 1 << 20
 
@@ -83,6 +85,14 @@ def drop_first_row(lines: DataFrame, file: str = "file", order: str = "line_no",
     return lines.join(first, keys + [file, order], "left_anti")
 
 
+def _stored_ranges(df: DataFrame, order: Sequence[Column | str], n: int | None) -> DataFrame:
+    """``df`` in ranges of ``order``, written to the shared checkpoint folder with the
+    number of each row's range in ``_pid``."""
+    checkpoint_root(df.sparkSession)
+    n = n or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+
+
 def global_rank(df: DataFrame, order: Sequence[Column | str], out: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based position in the total ``order`` (which must be unique).
@@ -90,19 +100,18 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], out: str = "rank",
     Rows are range-partitioned on the order, ranked inside each range, and
     shifted by the row count of the earlier ranges; the offsets table has one
     row per range partition, a size bound known in advance, so it is broadcast.
-    The partition count is explicit so that the ranges cannot be re-cut at run
-    time: both the ranking and the counting branch must see the same ranges.
+    Range bounds are sampled anew by every plan that contains them, so the
+    ranges are written once with their numbers and read by both the ranking and
+    the counting branch.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    parted = _stored_ranges(df, order, num_partitions)
     local = parted.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
     return (local.join(F.broadcast(offsets), "_pid", "inner")
-                 .withColumn(out, (F.col("_off") + F.col("_rn")).cast("int"))
+                 .withColumn(out, (F.col("_off") + F.col("_rn")).cast("long"))
                  .drop("_pid", "_rn", "_off"))
 
 
@@ -112,14 +121,10 @@ def running_total_before(df: DataFrame, key: str, order: str, value: str,
 
     ``(key, order)`` must be unique. Rows are range-partitioned on it, summed
     inside each range, and shifted by the totals of the earlier ranges of the
-    same key, taken from a table with one row per range and key (a bound
-    known in advance, so it is broadcast). A key holding most rows is thus
+    same key, taken from a table with one row per range and key. A key holding most rows is thus
     spread over many tasks.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartitionByRange(n, F.col(key), F.col(order)).withColumn(
-        "_pid", F.spark_partition_id())
+    parted = _stored_ranges(df, [key, order], num_partitions)
     inside = Window.partitionBy("_pid", key).orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
     local = parted.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
@@ -127,6 +132,6 @@ def running_total_before(df: DataFrame, key: str, order: str, value: str,
     earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", key, F.coalesce(F.sum("_t").over(earlier), F.lit(0))
                             .alias("_o"))
-    return (local.join(F.broadcast(offsets), ["_pid", key])
+    return (local.join(offsets, ["_pid", key])
                  .withColumn(out, F.col("_o") + F.col("_local"))
                  .drop("_pid", "_local", "_o"))

@@ -89,7 +89,7 @@ def load_encounters(raw: DataFrame) -> DataFrame:
     roles = feature_roles(raw.schema)
     clean = sentinel_to_null(raw)
     return clean.select(F.col(GROUP).alias("group"), label_code().alias("label"),
-                        *roles.features)
+                        *[c for c in raw.columns if c in set(roles.features)])
 
 
 def labelled(df: DataFrame) -> DataFrame:

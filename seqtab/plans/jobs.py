@@ -48,7 +48,9 @@ def read_counts(spark: SparkSession, path: str, by: str | None = None) -> DataFr
 
     The key is everything before the last space, so an empty key survives.
     """
-    df = spark.read.option("lineSep", "\n").text(path)
+    # The folder names stay text: a run called 0012 is not the number 12.
+    schema = "value string" + (f", {by} string" if by else "")
+    df = spark.read.schema(schema).option("lineSep", "\n").text(path)
     cols = []
     if by:
         cols.append(F.col(by))

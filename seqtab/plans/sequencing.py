@@ -55,6 +55,19 @@ GROUP BY 1
 """
 
 
+def kmer_counts_canonical(spark: SparkSession, folder: str) -> DataFrame:
+    """3-mer counts with each k-mer merged with its reverse complement, named by the smaller."""
+    other = F.translate(F.reverse("kmer"), "ACGT", "TGCA")
+    return (kmer_counts(spark, folder).groupBy(F.least("kmer", other).alias("kmer"))
+            .agg(F.sum("n").alias("n")))
+
+
+KMER_COUNTS_CANONICAL_SQL = f"""
+SELECT least(kmer, translate(reverse(kmer), 'ACGT', 'TGCA')) AS kmer, CAST(sum(n) AS BIGINT) AS n
+FROM ({KMER_COUNTS_SQL}) GROUP BY 1
+"""
+
+
 def kmer_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Every 3-letter window of every accepted line with its 1-based position."""
     return kmers.kmer_windows(kmers.accepted_lines(_spread_lines(spark, folder)), k=3)
@@ -97,7 +110,7 @@ def kmer_ranking(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
         ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order))
                                    .cast("int"))
     else:
-        ranked = positions.global_rank(counts, order)
+        ranked = positions.global_rank(counts, order).withColumn("rank", F.col("rank").cast("int"))
     return ranked.select("rank", "kmer", "n")
 
 
@@ -172,6 +185,33 @@ def base_composition_per_file(spark: SparkSession, folder: str) -> DataFrame:
     return fastq.base_composition(fastq_records(spark, folder))
 
 
+def gc_content_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, the letters A, C, G and T of valid records and the share of G and C."""
+    def letters(drop: str):
+        return F.sum(F.length("seq") - F.length(F.translate("seq", drop, "")))
+
+    return (fastq_records(spark, folder).groupBy("file")
+            .agg(letters("ACGTacgt").alias("n_bases"), letters("GCgc").alias("_gc"))
+            .select("file", "n_bases", F.try_divide("_gc", "n_bases").alias("gc_content")))
+
+
+def quality_profile_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean Phred quality per file and read position, with the reads that reach it.
+
+    Quality codes start at 33, or at 64 in files of the older encoding: those
+    without a code below 59 and with one above 74.
+    """
+    codes = (fastq_records(spark, folder)
+             .select("file", F.posexplode(F.split("qual", "")).alias("_at", "_c")).where("_c != ''")
+             .groupBy("file", (F.col("_at") + 1).cast("int").alias("pos"), F.ascii("_c").alias("code"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    old = F.when((F.min("code") >= 59) & (F.max("code") > 74), 64).otherwise(33)
+    start = codes.groupBy("file").agg(old.alias("_start"))
+    return (codes.join(start, "file").groupBy("file", "pos")
+            .agg(F.sum("n").alias("n_reads"),
+                 (F.sum((F.col("code") - F.col("_start")) * F.col("n")) / F.sum("n")).alias("mean_quality")))
+
+
 def read_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Per file, valid reads of each length."""
     return fastq.read_length_histogram(fastq_records(spark, folder))
@@ -241,6 +281,20 @@ FROM (SELECT file, unnest(string_split(upper(l2), '')) AS ch FROM c WHERE reason
 WHERE ch <> '' GROUP BY 1, 2
 """
 
+GC_CONTENT_PER_FILE_SQL = _BLOCKS_CTE + """
+SELECT file, CAST(sum(length(regexp_replace(l2, '[^ACGTacgt]', '', 'g'))) AS BIGINT) AS n_bases,
+       sum(length(regexp_replace(l2, '[^GCgc]', '', 'g'))) / nullif(sum(length(regexp_replace(l2, '[^ACGTacgt]', '', 'g'))), 0) AS gc_content
+FROM c WHERE reason IS NULL GROUP BY 1
+"""
+
+QUALITY_PROFILE_PER_FILE_SQL = _BLOCKS_CTE + """,
+q AS (SELECT file, p, ascii(substring(l4, p, 1)) AS code
+      FROM (SELECT file, l4, unnest(generate_series(1, length(l4))) AS p FROM c WHERE reason IS NULL)),
+s AS (SELECT file, CASE WHEN min(code) >= 59 AND max(code) > 74 THEN 64 ELSE 33 END AS start FROM q GROUP BY 1)
+SELECT file, CAST(p AS INTEGER) AS pos, count(*) AS n_reads, avg(code - start) AS mean_quality
+FROM q JOIN s USING (file) GROUP BY 1, 2
+"""
+
 READ_LENGTH_HISTOGRAM_SQL = _BLOCKS_CTE + """
 SELECT file, CAST(length(l2) AS INTEGER) AS read_length, count(*) AS n_reads
 FROM c WHERE reason IS NULL GROUP BY 1, 2

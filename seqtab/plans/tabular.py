@@ -73,7 +73,8 @@ def load_encounters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LOAD_ENCOUNTERS_SQL = (f"SELECT patient_nbr AS \"group\", {_LABEL_SQL} AS label, "
-                       + ", ".join(_ROLES.features) + f" FROM ({_CLEAN_SQL})")
+                       + ", ".join(n for n, _ in ENCOUNTER_COLUMNS if n in _ROLES.features)
+                       + f" FROM ({_CLEAN_SQL})")
 
 
 def column_roles(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,6 +351,18 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
                      (F.row_number().over(w) - 1).cast("int").alias("slot"))
 
 
+def one_hot_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters encoded by the strict encoder: a category unseen in fitting fails the job.
+
+    Fitted on all encounters; returns group, label and one vector per row.
+    """
+    from seqtab.operators.features import EncounterFeatures
+    clean = prepare.load_encounters(_raw(spark, folder))
+    roles = _roles()
+    fitted = EncounterFeatures(roles.categorical, (), encoder="one_hot_strict", scaler="none").fit(clean)
+    return fitted.transform(clean).select("group", "label", "features")
+
+
 ONE_HOT_SQL = (_CAT_LONG_SQL + "SELECT \"column\", value AS category, CAST(row_number() OVER "
                "(PARTITION BY \"column\" ORDER BY value) - 1 AS INTEGER) AS slot FROM "
                "(SELECT DISTINCT \"column\", value FROM lf WHERE value IS NOT NULL)")

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from seqtab.llm.batches import map_slices
 from seqtab.llm.shared import numbered, saved
 from seqtab.llm.word_tokens import read_tokenizer, worker_ids
+from seqtab.session import scratch_dir
 
 # Lengths are rounded up to multiples of capacity / CLASSES when sequences are planned.
 CLASSES = 128
@@ -147,6 +148,16 @@ def pack(pieces: DataFrame, capacity: int, *identity: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, documents: DataFrame, tokenizer_path: str, capacity: int = 2048,
                    end_id: int = 1, keep_ids: bool = True) -> DataFrame:
-    """Every document's pieces, as ``token_pieces`` cuts them, placed in sequences by ``pack``."""
+    """Every document's pieces, as ``token_pieces`` cuts them, placed in sequences by ``pack``.
+
+    With ``keep_ids`` the pieces are stored once, compressed. Places are worked out without
+    the ids, which then join them in a single shuffle.
+    """
     pieces = token_pieces(spark, documents, tokenizer_path, capacity, end_id, keep_ids)
-    return pack(pieces, capacity, "doc_id", "start", "ids_crc32")
+    if not keep_ids:
+        return pack(pieces, capacity, "doc_id", "start", "ids_crc32")
+    path = scratch_dir(spark, "pieces")
+    pieces.withColumn("piece", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    pieces = spark.read.parquet(path)
+    placed = pack(pieces.drop("ids"), capacity, "piece")
+    return placed.join(pieces.select("piece", "ids"), "piece").drop("piece")

@@ -25,11 +25,14 @@ from seqtab.llm.batches import linked_labels, map_slices, runs
 from seqtab.llm.components import connected_components
 from seqtab.llm.shared import in_blocks, saved
 from seqtab.llm.shingles import mix, shingle_sets
+from seqtab.session import sql_conf
 
 # Sets in an inverted list from which on it is long.
 LONG_LIST = 64
 # Hashes that one task sorts at once, and documents that share one inverted index.
-PART_HASHES, BLOCK = 2_000_000, 400
+PART_HASHES, BLOCK = 500_000, 400
+# Rows of packed hashes in an Arrow batch; a row holds up to a few dozen kilobytes.
+PACKED_ROWS = 500
 # How much probing a long list costs per step of binary search, relative to merging an entry.
 PROBE_COST = 0.1
 
@@ -113,7 +116,9 @@ def _inverted_lists(documents: DataFrame, width: int, percent: int, parts: int)
 
     def gather(batches):
         for part in runs(batches, 1, least=1):
-            rows = np.frombuffer(b"".join(part.column(1).to_pylist()), np.int64).reshape(-1, 3)
+            packed = part.column(1)
+            ends = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1]
+            rows = np.frombuffer(packed.buffers()[2], np.int64, (ends[-1] - ends[0]) // 8, ends[0]).reshape(-1, 3)
             rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
             new = np.concatenate(([True], (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
             rows = rows[new]
@@ -142,7 +147,6 @@ def _groups(lists: DataFrame, percent: int) -> DataFrame:
 
     smallest = f"(({percent} * n + 99) div 100)"
     shared = F.expr(f"least({first(smallest)}, {smallest} - {first(smallest)}) + 1")
-    lists = saved(lists)
     close = (lists.groupBy("set", "n").agg(F.count("*").alias("known"), F.count_if("long").alias("in_long"))
              .where(F.col("known") >= shared).select("set", (F.col("in_long") >= shared).alias("common")))
     size = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
@@ -174,7 +178,9 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     described = saved(map_slices(documents.select("doc_id", "text"), "doc_id long, n_shingles long, set long", lambda: describe))
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     parts = 1 + int(total * (2 - percent / 50)) // PART_HASHES
-    groups = saved(_groups(_inverted_lists(documents, width, percent, parts), percent))
+    with sql_conf(documents.sparkSession, spark__sql__execution__arrow__maxRecordsPerBatch=PACKED_ROWS):
+        lists = saved(_inverted_lists(documents, width, percent, parts))
+    groups = saved(_groups(lists, percent))
     named = described.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("id"))
     wanted = groups.select("set").distinct().join(named, "set")
 

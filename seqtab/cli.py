@@ -31,7 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     mode.add_argument("--per-file", action="store_true", help="one result per input file")
     mode.add_argument("--per-run", action="store_true", help="one result per run, mates pooled")
     mode.add_argument("--restartable", action="store_true",
-                      help="batch by file with a durable progress table (real windows)")
+                      help="batch by file with a durable progress log (real windows); "
+                           "jobs.read_pooled_counts reads the result")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("seqtab-kmer-count").getOrCreate()

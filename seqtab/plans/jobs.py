@@ -21,15 +21,13 @@ end); ``read_length=None`` counts real windows only.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seqtab.functions.dna import DNA_ALPHABET, run_id_of
 from seqtab.operators import fastq, index, kmers, prepare
-from seqtab.sources import tables
+from seqtab.sources import published, tables
 from seqtab.sources.text import (input_files, is_first_line, one_split_per_task, read_lines,
                                  read_numbered_lines, unsplittable_skew)
 
@@ -89,7 +87,7 @@ def kmer_count_job(spark: SparkSession, input_pattern: str, output_path: str, k:
         lines = read_lines(spark, input_pattern)
         lines = lines.where(~(is_first_line() & (F.col("path") == F.lit(files[0]))))
         counts = _count(lines, k, read_length, rebalance=skewed)
-        format_counts(counts).coalesce(1).write.text(output_path)
+        format_counts(counts).write.text(output_path)
     return output_path
 
 
@@ -136,103 +134,71 @@ def kmer_count_per_run(spark: SparkSession, input_pattern: str, output_path: str
 
 # ---------------------------------------------------------------- restartable job
 
-_PROGRESS = T.StructType([T.StructField("batch", T.IntegerType()),
-                          T.StructField("path", T.StringType()),
-                          T.StructField("attempt", T.StringType())])
-
-
-def _finished(spark: SparkSession, work_dir: str) -> set[str]:
-    try:
-        done = spark.read.schema(_PROGRESS).parquet(f"{work_dir}/progress")
-    except Exception:
-        return set()
-    return {r["path"] for r in done.select("path").collect()}
+_COUNTS = "kmer string, n long"
 
 
 def restartable_kmer_count(spark: SparkSession, input_pattern: str, work_dir: str, k: int = 3,
-                           read_length: int | None = None, files_per_batch: int = 4,
+                           read_length: int | None = None, files_per_batch: int | None = None,
                            max_batches: int | None = None) -> bool:
     """Count k-mers file batch by file batch, recording finished files durably.
 
-    Each batch first writes its per-k-mer counts to a new folder
-    ``parts/attempt=<id>`` and then appends its file list, with that attempt
-    id, to ``progress``; both writes commit atomically, and only attempts
-    named in ``progress`` are counted, so a batch interrupted between the
-    two writes is simply redone under a new attempt id and nothing is ever
-    overwritten. ``max_batches`` stops early, as an
-    interruption would. When every file is done, ``final`` holds the pooled
-    counts. Returns True when the final table was written.
+    Each batch publishes its counts together with the names of its files, so a
+    batch that stops half-way is simply redone. By default a batch has as many
+    files as the session has cores. ``max_batches`` stops early, as an
+    interruption would. When every file is done, the pooled counts are published
+    for :func:`read_pooled_counts`. Returns True once they cover all files.
     """
-    files = input_files(spark, input_pattern)
-    done = _finished(spark, work_dir)
-    todo = [p for p in files if p not in done]
-    try:
-        prev = spark.read.schema(_PROGRESS).parquet(f"{work_dir}/progress")
-        next_batch = (prev.agg(F.max("batch")).collect()[0][0] or 0) + 1
-    except Exception:
-        next_batch = 0
+    parts = f"{work_dir}/parts"
+    log = published.read_log(spark, parts)
+    done = {r["path"] for r in log.select(F.explode("names").alias("path")).collect()}
+    version = (published.latest_version(spark, parts) or 0) + 1
+    todo = [p for p in input_files(spark, input_pattern) if p not in done]
+    size = files_per_batch or int(spark.sparkContext.defaultParallelism)
     ran = 0
     while todo and (max_batches is None or ran < max_batches):
-        batch, todo = todo[:files_per_batch], todo[files_per_batch:]
-        lines = read_lines(spark, batch)
-        counts = _count(lines, k, read_length, rebalance=unsplittable_skew(spark, batch))
-        attempt = uuid.uuid4().hex
-        counts.write.parquet(f"{work_dir}/parts/attempt={attempt}")
-        spark.createDataFrame([(next_batch, p, attempt) for p in batch], _PROGRESS) \
-             .write.mode("append").parquet(f"{work_dir}/progress")
-        next_batch += 1
+        batch, todo = todo[:size], todo[size:]
+        counts = _count(read_lines(spark, batch), k, read_length,
+                        rebalance=unsplittable_skew(spark, batch))
+        published.publish(counts, parts, version, batch)
+        version += 1
         ran += 1
     if todo:
         return False
-    done_attempts = spark.read.schema(_PROGRESS).parquet(f"{work_dir}/progress") \
-                         .select("attempt").distinct()
-    parts = spark.read.parquet(f"{work_dir}/parts").join(done_attempts, "attempt", "left_semi")
-    (parts.groupBy("kmer").agg(F.sum("n").cast("long").alias("n"))
-          .write.mode("ignore").parquet(f"{work_dir}/final"))
+    final = f"{work_dir}/final"
+    if published.latest_version(spark, final) != version - 1:
+        folders = [f"{parts}/{r['folder']}" for r in published.read_log(spark, parts).collect()]
+        counts = spark.read.schema(_COUNTS).parquet(*folders) if folders else spark.createDataFrame([], _COUNTS)
+        pooled = counts.groupBy("kmer").agg(F.sum("n").alias("n"))
+        published.publish(pooled, final, version - 1)
     return True
 
 
-# ---------------------------------------------------------------- merging into totals
+def read_pooled_counts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The pooled counts (kmer, n) of a finished :func:`restartable_kmer_count`."""
+    return published.read_latest(spark, f"{work_dir}/final", _COUNTS)
 
-def _latest_version(spark: SparkSession, totals_dir: str) -> int | None:
-    try:
-        versions = spark.read.parquet(f"{totals_dir}/batches").agg(F.max("version")).collect()[0][0]
-    except Exception:
-        return None
-    return versions
 
+# ---------------------------------------------------------------- merging into totals
 
 def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     """The current totals (kmer, n)."""
-    v = _latest_version(spark, totals_dir)
-    if v is None:
-        return spark.createDataFrame([], "kmer string, n bigint")
-    log = spark.read.parquet(f"{totals_dir}/batches").where(F.col("version") == v)
-    folder = log.select("folder").collect()[0]["folder"]
-    return spark.read.parquet(f"{totals_dir}/{folder}")
+    return published.read_latest(spark, totals_dir, _COUNTS)
 
 
 def merge_batch_into_totals(spark: SparkSession, totals_dir: str, batch: DataFrame,
                             batch_id: str) -> bool:
     """Add a batch's (kmer, n) to the totals; a batch id merged before is ignored.
 
-    Each merge writes a new version of the table to a new folder (matching
-    k-mers add, new ones are inserted) and then records (batch_id, version,
-    folder) in the batch log; readers take the version of the latest logged batch, so a merge
-    that stops half-way leaves the previous totals in force. Returns False
-    when the batch had already been merged.
+    Each merge publishes a new version of the table (matching k-mers add, new
+    ones are inserted), so a merge that stops half-way leaves the previous totals
+    in force. Returns False when the batch had already been merged.
     """
-    v = _latest_version(spark, totals_dir)
-    if v is not None:
-        seen = spark.read.parquet(f"{totals_dir}/batches").where(F.col("batch_id") == batch_id)
-        if seen.limit(1).count():
-            return False
-    new_v = 0 if v is None else v + 1
-    folder = f"version-{new_v}-{uuid.uuid4().hex}"
+    log = published.read_log(spark, totals_dir)
+    if not log.where(F.array_contains("names", batch_id)).isEmpty():
+        return False
+    version = published.latest_version(spark, totals_dir)
     merged = kmers.merge_counts(read_totals(spark, totals_dir), batch.select("kmer", "n"))
-    merged.write.parquet(f"{totals_dir}/{folder}")
-    spark.createDataFrame([(batch_id, new_v, folder)], "batch_id string, version int, folder string") \
-         .write.mode("append").parquet(f"{totals_dir}/batches")
+    published.publish(merged, totals_dir, 0 if version is None else version + 1, [batch_id])
     return True
 
 

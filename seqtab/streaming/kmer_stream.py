@@ -5,19 +5,19 @@ A Structured Streaming file source picks up new files one per micro-batch
 aggregation is stateful; its state and the list of files already read live
 in the checkpoint, so after a stop the query resumes where it left off and
 never reads a file twice. Each micro-batch writes the complete current
-counts to its own folder ``batch=<id>`` (skipped when a replayed batch
-finds it written), and readers take the newest batch.
+counts to a new folder and then names it in a log, so a batch that stops
+half-way is written again when replayed; readers take the newest batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seqtab.functions.dna import DNA_ALPHABET
 from seqtab.operators import kmers
 from seqtab.session import sql_conf
+from seqtab.sources import published
 
 
 def start_running_totals(spark: SparkSession, landing_dir: str, totals_dir: str,
@@ -30,7 +30,7 @@ def start_running_totals(spark: SparkSession, landing_dir: str, totals_dir: str,
     counts = kmers.kmer_counts(kmers.accepted_lines(lines), k=k)
 
     def publish(batch, batch_id):
-        batch.write.mode("ignore").parquet(f"{totals_dir}/batch={batch_id}")
+        published.publish(batch, totals_dir, batch_id)
 
     # The state is keyed by k-mer, so more state partitions than possible
     # k-mers (or than cores) only add empty tasks to every micro-batch. The
@@ -45,6 +45,4 @@ def start_running_totals(spark: SparkSession, landing_dir: str, totals_dir: str,
 
 def read_running_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     """The totals of the newest micro-batch (kmer, n)."""
-    all_batches = spark.read.parquet(totals_dir)
-    newest = all_batches.agg(F.max("batch").alias("batch"))
-    return all_batches.join(newest, "batch", "left_semi").select("kmer", "n")
+    return published.read_latest(spark, totals_dir, "kmer string, n long")

@@ -64,7 +64,31 @@ def test_restartable_job_resumes_without_double_counting(spark):
     pattern = f"{d}/*.fastq.gz"
     assert not jobs.restartable_kmer_count(spark, pattern, work, files_per_batch=1, max_batches=1)
     assert jobs.restartable_kmer_count(spark, pattern, work, files_per_batch=1)
-    got = _as_dict(spark.read.parquet(f"{work}/final"))
+    got = _as_dict(jobs.read_pooled_counts(spark, work))
+    assert got == {("AAA",): 1, ("CCC",): 1, ("GGG",): 2, ("TTT",): 2, ("ACG",): 1, ("CGT",): 1}
+
+
+@pytest.mark.parametrize("stop_at", range(6))
+def test_restartable_job_survives_a_stop_at_any_write(spark, monkeypatch, stop_at):
+    from pyspark.sql import DataFrameWriter
+
+    d = _stage()
+    work, pattern = os.path.join(d, "work"), f"{d}/*.fastq.gz"
+    write, writes = DataFrameWriter.parquet, []
+
+    def stopping(self, path, *args, **kwargs):
+        writes.append(path)
+        if len(writes) == stop_at + 1:
+            # what a stop during a write leaves behind: a folder without its files
+            os.makedirs(os.path.join(path, "_temporary"), exist_ok=True)
+            raise KeyboardInterrupt
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.restartable_kmer_count(spark, pattern, work, files_per_batch=1)
+    assert jobs.restartable_kmer_count(spark, pattern, work, files_per_batch=1)
+    got = _as_dict(jobs.read_pooled_counts(spark, work))
     assert got == {("AAA",): 1, ("CCC",): 1, ("GGG",): 2, ("TTT",): 2, ("ACG",): 1, ("CGT",): 1}
 
 

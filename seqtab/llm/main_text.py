@@ -1,8 +1,8 @@
 """The main text of web pages, by two passes of rules over their blocks.
 
 The first pass decides every block it can: by the elements it lies in, its share of linked
-text, its length and its share of stop words. In the second pass a short block that is
-still open takes the label of the nearest decided block.
+text, its length and its share of stop words. The second pass decides the others by the
+blocks around them: a short block takes the label of the nearest decided one.
 """
 
 from __future__ import annotations
@@ -88,33 +88,49 @@ def blocks(html: str) -> list[tuple[str, float, bool | None]]:
     return found
 
 
+def _nearest(labels: list[bool | None]) -> list[tuple[tuple[int, bool], ...]]:
+    """For each block the distance and label of the nearest decided one before and after."""
+    sides = []
+    for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
+        distance, last = len(labels) + 1, False
+        side = [(distance, last)] * len(labels)
+        for i in order:
+            distance, last = (0, labels[i]) if labels[i] is not None else (distance + 1, last)
+            side[i] = distance, last
+        sides.append(side)
+    return list(zip(*sides))
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty if there is none."""
     page = blocks(html or "")
     labels: list[bool | None] = []
-    for line, linked, inside in page:
+    likely = []
+    for i, (line, linked, inside) in enumerate(page):
+        words = _WORD.findall(line.lower())
+        stops = sum(w in _STOP_WORDS for w in words) / max(len(words), 1)
         if inside is False or linked > MANY_LINKS:
             label: bool | None = False
         elif inside:
             label = True
+        elif len(line) < SHORT:
+            label = None
+        elif stops >= MANY_STOPS or len(line) >= LONG and stops >= FEW_STOPS:
+            label = True
+        elif stops >= FEW_STOPS:
+            label = None
+            likely.append(i)
         else:
-            words = _WORD.findall(line.lower())
-            stops = sum(w in _STOP_WORDS for w in words) / max(len(words), 1)
-            if len(line) < SHORT or FEW_STOPS <= stops < MANY_STOPS:
-                label = None
-            else:
-                label = stops >= MANY_STOPS or len(line) >= LONG and stops >= FEW_STOPS
+            label = False
         labels.append(label)
-    # The nearest decided block before and after each open one, in one sweep each way.
-    far = len(labels) + 1
-    near = [(far, False)] * len(labels)
-    for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
-        distance, last = far, False
-        for i in order:
-            distance, last = (0, labels[i]) if labels[i] is not None else (distance + 1, last)
-            # Between equally near neighbours the later one decides: headings precede their text.
-            near[i] = (distance, last) if distance <= near[i][0] else near[i]
-    return "\n".join(line for (line, _, _), (_, keep) in zip(page, near) if keep)
+    # Likely text is kept beside the article, or as the article where there is less sure text.
+    sure = sum(len(line) for (line, _, _), label in zip(page, labels) if label)
+    alone = sum(len(page[i][0]) for i in likely) > sure
+    near = _nearest(labels)
+    for i in likely:
+        labels[i] = alone or any(keep for _, keep in near[i])
+    # Between equally near neighbours the later one decides: headings precede their text.
+    return "\n".join(line for (line, _, _), (before, after) in zip(page, _nearest(labels)) if min(after, before, key=lambda x: x[0])[1])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The main text of web pages, by two passes of rules over their blocks.
 
-The first pass decides every block it can: by the elements it lies in, its share of linked
-text, its length and its share of stop words. The second pass decides the others by the
+The first pass decides every block it can: by its share of linked text, its length and its
+share of stop words, of which blocks inside an article element need fewer. What lies in
+menus, footers and other side elements is left out. The second pass decides the others by the
 blocks around them: a short block takes the label of the nearest decided one.
 """
 
@@ -47,7 +48,7 @@ FEW_STOPS, MANY_STOPS, MANY_LINKS = 0.15, 0.30, 0.35
 
 
 def blocks(html: str) -> list[tuple[str, float, bool | None]]:
-    """The page's blocks: text, linked share, and whether markup puts them in the article."""
+    """The page's blocks: text, linked share, and whether markup puts them in an article (None: it does not say)."""
     found, text, linked, links, at = [], [], 0, 0, 0
     open_: list[tuple[str, bool | None]] = []
 
@@ -77,7 +78,8 @@ def blocks(html: str) -> list[tuple[str, float, bool | None]]:
         if name in _CONTAINERS:
             if not ends:
                 above = open_[-1][1] if open_ else None
-                outside = name in _OUTSIDE or bool(_OUTSIDE_NAME.search(tag[4]))
+                # A header inside the article holds its title.
+                outside = name in _OUTSIDE and not (name == "header" and above) or bool(_OUTSIDE_NAME.search(tag[4]))
                 inside = True if name in ("article", "main") else above
                 open_.append((name, False if outside or above is False else inside))
             elif any(name == n for n, _ in open_):
@@ -105,32 +107,41 @@ def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty if there is none."""
     page = blocks(html or "")
     labels: list[bool | None] = []
-    likely = []
+    # Open blocks other than short ones, and on how many sides the text must be kept.
+    likely: dict[int, int] = {}
     for i, (line, linked, inside) in enumerate(page):
         words = _WORD.findall(line.lower())
         stops = sum(w in _STOP_WORDS for w in words) / max(len(words), 1)
+        short = len(line) < SHORT
+        label: bool | None = None
         if inside is False or linked > MANY_LINKS:
-            label: bool | None = False
-        elif inside:
+            label = False
+        elif inside and stops >= FEW_STOPS / 2:
             label = True
-        elif len(line) < SHORT:
-            label = None
-        elif stops >= MANY_STOPS or len(line) >= LONG and stops >= FEW_STOPS:
+        elif not short and (stops >= MANY_STOPS or len(line) >= LONG and stops >= FEW_STOPS):
             label = True
-        elif stops >= FEW_STOPS:
-            label = None
-            likely.append(i)
-        else:
+        elif not short and (inside or stops >= FEW_STOPS):
+            likely[i] = 2 if inside else 1
+        elif not short:
             label = False
         labels.append(label)
-    # Likely text is kept beside the article, or as the article where there is less sure text.
+
+    def around() -> list[tuple[tuple[int, bool], ...]]:
+        # What surrounds an article says nothing about the blocks inside it.
+        own = _nearest([label if inside else None for label, (_, _, inside) in zip(labels, page)])
+        return [a if inside else b for a, b, (_, _, inside) in zip(own, _nearest(labels), page)]
+
+    # Where there is more likely than sure text, as in other languages, it is the article.
     sure = sum(len(line) for (line, _, _), label in zip(page, labels) if label)
     alone = sum(len(page[i][0]) for i in likely) > sure
-    near = _nearest(labels)
-    for i in likely:
-        labels[i] = alone or any(keep for _, keep in near[i])
+    near = around()
+    for i, sides in likely.items():
+        labels[i] = alone or sum(keep for _, keep in near[i]) >= sides
+    if not any(labels):
+        labels = [label is None and bool(inside) for label, (_, _, inside) in zip(labels, page)]
     # Between equally near neighbours the later one decides: headings precede their text.
-    return "\n".join(line for (line, _, _), (before, after) in zip(page, _nearest(labels)) if min(after, before, key=lambda x: x[0])[1])
+    return "\n".join(line for (line, _, _), (before, after) in zip(page, around())
+                     if (after if after[0] <= before[0] else before)[1])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -38,3 +38,19 @@ def test_paragraphs_with_few_stop_words_are_kept_without_article_tags(lang):
     middle = long[: long.index(".") + 1]
     assert SHORT <= len(middle) < LONG
     assert main_text(f"{MENU}<div><p>{long}</p><p>{middle}</p></div>{FOOTER}") == f"{long}\n{middle}"
+
+
+def test_text_decides_inside_article_tags_too():
+    text = REPORTS["en"]
+    tags = "Tags: turbines, offshore energy, engineering, Aberdeen, gearboxes, Denmark, renewable power, maritime technology"
+    assert len(tags) >= SHORT
+    assert main_text(f"{MENU}<main><h1>Seven turbines</h1><p>{text}</p><p>{tags}</p></main>{FOOTER}") == f"Seven turbines\n{text}"
+    # Between two paragraphs, the same words are part of the text.
+    assert main_text(f"<main><p>{text}</p><p>{tags}</p><p>{text}</p></main>") == f"{text}\n{tags}\n{text}"
+
+
+def test_articles_without_known_stop_words_are_kept_whole():
+    text = "Инженеры завершили испытания семи морских турбин, сообщила руководитель проекта Елена Кравцова. " * 3
+    page = f"{MENU}<article><header><h1>Семь турбин</h1></header><p>{text}</p><p>{text}</p><p>Конец.</p></article>{FOOTER}"
+    assert main_text(page) == f"Семь турбин\n{text.strip()}\n{text.strip()}\nКонец."
+    assert main_text("<article><p>Hello world</p></article>") == "Hello world"

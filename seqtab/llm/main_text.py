@@ -25,13 +25,19 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
                     "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("article aside details dialog div dl fieldset figure footer form header main menu nav ol "
                         "section table ul".split())
-# Elements, and words of class, id and role attributes, that mark what is not the article.
-_OUTSIDE = frozenset("aside dialog footer form header menu nav".split())
-_OUTSIDE_NAME = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|"""
-    r"""complementary|consent|contentinfo|cookies?|copyright|dialog|disclaimer|discussion|footer|header|legal|login|"""
-    r"""menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|reply|"""
-    r"""search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.I)
+# Elements, and class, id and role names, that mark what is not the article. A name counts as a
+# whole: "site-footer" and "sidebar-left" do, "has-sidebar" does not.
+_ARTICLE = frozenset(("article", "main"))
+_OUTSIDE = frozenset("aside dialog footer header menu nav".split())
+_NAMES = re.compile(r"""(?<![^\s"'])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_SIDE = (r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright|dialog|"
+         r"disclaimer|discussion|footer|header|legal|login|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|"
+         r"pagination|popup|promo[a-z]*|related|replies|reply|search|share|sharing|sidebar|signup|social|sponsor[a-z]*|"
+         r"subscribe|toolbar|widget)\d*")
+_BEFORE = r"(?:blog|bottom|box|desktop|global|js|left|main|mobile|page|post|primary|right|secondary|site|sticky|top|user|wp)"
+_AFTER = (r"(?:\d+|area|articles|bar|block|body|bottom|box|buttons|col|column|content|form|icons|inner|items?|left|links|list|"
+          r"main|media|posts?|primary|right|secondary|section|slot|stories|text|thread|top|unit)")
+_OUTSIDE_NAME = re.compile(rf"(?!(?:page|post)[-_]header)(?:{_BEFORE}[-_]+)*{_SIDE}(?:[-_]+(?:{_SIDE}|{_AFTER}))*", re.I)
 _STOP_WORDS = frozenset(
     "a an and are as at be been but by for from had has have he her his in is it its not of on or she that the their "
     "there they this to was we were which will with you "
@@ -47,16 +53,26 @@ SHORT, LONG = 70, 200
 FEW_STOPS, MANY_STOPS, MANY_LINKS = 0.15, 0.30, 0.35
 
 
+def _named_outside(attributes: str) -> bool:
+    return any(_OUTSIDE_NAME.fullmatch(name) for found in _NAMES.findall(attributes) for name in "".join(found).split())
+
+
 def blocks(html: str) -> list[tuple[str, float, bool | None]]:
-    """The page's blocks: text, linked share, and whether markup puts them in an article (None: it does not say)."""
-    found, text, linked, links, at = [], [], 0, 0, 0
-    open_: list[tuple[str, bool | None]] = []
+    """The page's blocks: text, linked share, and whether markup puts them in an article (None: it does not say).
+
+    Forms, and articles within side elements, belong to the page's text only if they hold
+    more of it than all the rest: then they wrap the page.
+    """
+    found, wrapped, text, linked, links, at = [], [], [], 0, 0, 0
+    # Name, whether inside an article, and whether in a possible wrapper.
+    open_: list[tuple[str, bool | None, bool]] = []
 
     def close() -> None:
         nonlocal linked
         raw = "".join(text)
         if line := " ".join(unescape(raw).split()):
             found.append((line, linked / max(len(raw), 1), open_[-1][1] if open_ else None))
+            wrapped.append(bool(open_) and open_[-1][2])
         text.clear()
         linked = 0
 
@@ -77,16 +93,23 @@ def blocks(html: str) -> list[tuple[str, float, bool | None]]:
         links = 0
         if name in _CONTAINERS:
             if not ends:
-                above = open_[-1][1] if open_ else None
+                _, inside, wraps = open_[-1] if open_ else ("", None, False)
                 # A header inside the article holds its title.
-                outside = name in _OUTSIDE and not (name == "header" and above) or bool(_OUTSIDE_NAME.search(tag[4]))
-                inside = True if name in ("article", "main") else above
-                open_.append((name, False if outside or above is False else inside))
-            elif any(name == n for n, _ in open_):
+                if name in _OUTSIDE and not (name == "header" and inside) or _named_outside(tag[4]):
+                    inside = False
+                elif name in _ARTICLE and not (inside is False and any(n in _ARTICLE for n, *_ in open_)):
+                    inside, wraps = True, wraps or inside is False
+                open_.append((name, inside, wraps or name == "form"))
+            elif any(name == n for n, *_ in open_):
                 while open_.pop()[0] != name:
                     pass
     text.append(html[at:])
     close()
+    size = [0, 0]
+    for (line, share, inside), wraps in zip(found, wrapped):
+        size[wraps] += len(line) * (inside is not False and share <= MANY_LINKS)
+    if size[True] <= size[False]:
+        found = [(line, share, False if wraps else inside) for (line, share, inside), wraps in zip(found, wrapped)]
     return found
 
 

@@ -54,3 +54,20 @@ def test_articles_without_known_stop_words_are_kept_whole():
     page = f"{MENU}<article><header><h1>Семь турбин</h1></header><p>{text}</p><p>{text}</p><p>Конец.</p></article>{FOOTER}"
     assert main_text(page) == f"Семь турбин\n{text.strip()}\n{text.strip()}\nКонец."
     assert main_text("<article><p>Hello world</p></article>") == "Hello world"
+
+
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class=sidebar", "form id=aspnetForm method=post"])
+def test_wrappers_do_not_hide_the_article(wrapper):
+    text, name = REPORTS["en"], wrapper.split()[0]
+    comments = f"<ol class='comment-list'><li><article><p>{REPORTS['de']}</p></article></li></ol>"
+    page = f"<{wrapper}>{MENU}<article><h1>Seven turbines</h1><p>{text}</p>{comments}</article>{FOOTER}</{name}>"
+    assert main_text(page) == f"Seven turbines\n{text}"
+
+
+def test_side_elements_stay_out():
+    text, other = REPORTS["en"], REPORTS["de"]
+    sides = ["aside", "div class='site-footer dark'", "div id=comments", "div class='box sidebar-left'", "form", "div class=ad-slot-3"]
+    for side in sides:
+        page = f"<main><p>{text}</p><p>{text}</p></main><{side}><p>{other}</p></{side.split()[0]}>"
+        assert main_text(page) == f"{text}\n{text}"
+    assert main_text(f"<div><p>{text}</p><p>{text}</p></div><aside><article><p>{other}</p></article></aside>") == f"{text}\n{text}"

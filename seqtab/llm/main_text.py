@@ -9,17 +9,20 @@ blocks around them: a short block takes the label of the nearest decided one.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html import unescape
 
 from pyspark.sql import DataFrame
 
 from seqtab.llm.batches import map_slices
 
-# A tag, a comment or declaration, or an element whose content is never text.
+# A tag, a comment or declaration, or an element whose content is raw text up to its end tag.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
-    r"|<(script|style|noscript|template|textarea|select|button|title|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|textarea|title|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>?", re.S | re.I)
+# Elements with markup inside that is not text either; those that cannot contain themselves.
+_HIDDEN, _FLAT = frozenset("button object select svg template".split()), frozenset(("button", "select"))
 # Elements inside a line of text; all others end a block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark "
                     "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -57,6 +60,31 @@ def _named_outside(attributes: str) -> bool:
     return any(_OUTSIDE_NAME.fullmatch(name) for found in _NAMES.findall(attributes) for name in "".join(found).split())
 
 
+def _visible(html: str) -> Iterator[tuple[re.Match, int]]:
+    """The page's tags and where the text after each goes on: behind the end tag of a hidden element.
+
+    A hidden element without an end tag hides nothing.
+    """
+    tags = list(_MARKUP.finditer(html))
+    ends: dict[int, int] = {}
+    started: dict[str, list[int]] = {name: [] for name in _HIDDEN}
+    for i, tag in enumerate(tags):
+        if tag[3] is None or (name := tag[3].lower()) not in _HIDDEN:
+            continue
+        if tag[2]:
+            if started[name]:
+                ends[started[name].pop()] = i
+        elif not (name == "svg" and tag[4].endswith("/")):
+            if name in _FLAT:
+                started[name].clear()
+            started[name].append(i)
+    i = 0
+    while i < len(tags):
+        last = ends.get(i, i)
+        yield tags[i], tags[last].end()
+        i = last + 1
+
+
 def blocks(html: str) -> list[tuple[str, float, bool | None]]:
     """The page's blocks: text, linked share, and whether markup puts them in an article (None: it does not say).
 
@@ -76,11 +104,11 @@ def blocks(html: str) -> list[tuple[str, float, bool | None]]:
         text.clear()
         linked = 0
 
-    for tag in _MARKUP.finditer(html):
+    for tag, hidden in _visible(html):
         text.append(html[at : tag.start()])
         linked += (tag.start() - at) * (links > 0)
-        at = tag.end()
-        if tag[3] is None:
+        at = hidden
+        if tag[3] is None or tag[3].lower() in _HIDDEN:
             continue
         name, ends = tag[3].lower(), bool(tag[2])
         if name == "a":

@@ -71,3 +71,16 @@ def test_side_elements_stay_out():
         page = f"<main><p>{text}</p><p>{text}</p></main><{side}><p>{other}</p></{side.split()[0]}>"
         assert main_text(page) == f"{text}\n{text}"
     assert main_text(f"<div><p>{text}</p><p>{text}</p></div><aside><article><p>{other}</p></article></aside>") == f"{text}\n{text}"
+
+
+@pytest.mark.parametrize("tag", ["<svg class=icon />", "<svg/>", "<button>", "<select>", "<template>", "<button-group>", "</svg>"])
+def test_text_after_an_element_without_end_tag_is_kept(tag):
+    first, second = REPORTS["en"], REPORTS["es"]
+    page = f"<article><p>{first}</p>{tag}<p>{second}</p><svg><title>Icon</title><text>Label</text></svg></article>"
+    assert main_text(page) == f"{first}\n{second}"
+
+
+def test_hidden_elements_do_not_split_a_line():
+    page = ("<article><p>This is one<svg><g><svg/></g><p>x</p></svg> of the<button><div>Press</div></button> lines"
+            "<script>if (a) '<p>'</script> in it.</p><style>p {}")
+    assert main_text(page) == "This is one of the lines in it."

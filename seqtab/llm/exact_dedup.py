@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seqtab.llm.fuse_filter import build_filter, may_contain
 from seqtab.llm.shared import saved
 
-# Distinct digests per bucket, on average: bounds the memory of building a filter.
+# Distinct digests per bucket and table, on average: bounds the memory of building and of asking a filter.
 BUCKET_KEYS = 50_000
 
 
@@ -65,7 +65,7 @@ def deduplicate_batch(batch: DataFrame, snapshot: DataFrame) -> DataFrame:
     """
     new, old = saved(text_digests(batch)), saved(text_digests(snapshot))
     new_groups, old_groups = saved(text_groups(new)), saved(text_groups(old))
-    buckets = 1 + old_groups.count() // BUCKET_KEYS
+    buckets = 1 + max(old_groups.count(), new_groups.count()) // BUCKET_KEYS
     positive = screen(new_groups, build_filters(old_groups, buckets), buckets)
     text = ["text_sha256", "n_bytes"]
     both = saved(positive.select(*text, F.col("last_id").alias("new_id"), F.col("copies").alias("new_copies"))

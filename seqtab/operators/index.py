@@ -79,7 +79,7 @@ def _text_or_null(i: int) -> Column:
 
 def _whole_number(i: int) -> Column:
     v = _field(i)
-    return F.when(v.rlike(r"^-?[0-9]{1,18}$"), v.cast("long"))
+    return F.when(v.rlike(r"^-?[0-9]+$"), v.try_cast("long"))
 
 
 def _date(i: int) -> Column:

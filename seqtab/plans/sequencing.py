@@ -468,9 +468,9 @@ SELECT line_no, nullif(f[1], '') AS fastq_file, nullif(f[2], '') AS md5,
             THEN CAST(try_strptime(replace(f[8], '/', '-'), '%Y-%m-%d') AS DATE) END
          AS submission_date,
        CASE f[21] WHEN '1' THEN true WHEN '0' THEN false END AS withdrawn,
-       CASE WHEN regexp_full_match(f[24], '-?[0-9]{1,18}') THEN CAST(f[24] AS BIGINT) END
+       CASE WHEN regexp_full_match(f[24], '-?[0-9]+') THEN TRY_CAST(f[24] AS BIGINT) END
          AS read_count,
-       CASE WHEN regexp_full_match(f[25], '-?[0-9]{1,18}') THEN CAST(f[25] AS BIGINT) END
+       CASE WHEN regexp_full_match(f[25], '-?[0-9]+') THEN TRY_CAST(f[25] AS BIGINT) END
          AS base_count
 FROM d WHERE n_fields = 26
 """

@@ -663,6 +663,12 @@ def _stratified_data(spark: SparkSession, folder: str) -> DataFrame:
 PARALLEL_FITS = 6
 
 
+def _mean_score(folds_: list[dict]) -> float | None:
+    """The mean over all folds; null when one of them has no score."""
+    scores = [x["score"] for x in folds_]
+    return sum(scores) / len(scores) if scores and None not in scores else None
+
+
 def _grid(spark: SparkSession, data: DataFrame, option: str, values, encoder_of, scaler_of):
     r = _roles()
     pairs = [(clf, v) for clf in COMPARED_CLASSIFIERS for v in values]
@@ -674,9 +680,8 @@ def _grid(spark: SparkSession, data: DataFrame, option: str, values, encoder_of,
     results = evaluate_candidates(data, N_FOLDS, candidates, parallelism=PARALLEL_FITS)
     out = []
     for (clf, v), res in zip(pairs, results):
-        scores = [x["score"] for x in res if x["score"] is not None]
-        acc = round(sum(scores) / len(scores), 3) if scores else None
-        out.append((clf, v, acc))
+        score = _mean_score(res)
+        out.append((clf, v, None if score is None else round(score, 3)))
     return spark.createDataFrame(out, f"classifier string, {option} string, accuracy double")
 
 
@@ -712,8 +717,7 @@ def grid_search_forest(spark: SparkSession, folder: str) -> DataFrame:
                                   parallelism=PARALLEL_FITS)
     rows = []
     for (trees, share), res in zip(points, results):
-        scores = [x["score"] for x in res if x["score"] is not None]
-        rows.append((trees, share, sum(scores) / len(scores) if scores else None))
+        rows.append((trees, share, _mean_score(res)))
     valid = [x for x in rows if x[2] is not None and not math.isnan(x[2])]
     best = max(valid, key=lambda x: (x[2], -x[0], -x[1])) if valid else None
     out = [(t, s, a, best is not None and (t, s) == best[:2]) for t, s, a in rows]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from seqtab.operators import index, prepare, profile
+from seqtab.plans import tabular
 
 
 def test_url_pattern_is_loose_and_null_when_absent(spark):
@@ -46,3 +47,16 @@ def test_label_codes_use_the_sorted_class_list(spark):
     df = spark.createDataFrame([("<30",), (">30",), ("NO",), ("No",), (None,)], "readmitted string")
     got = [r[0] for r in df.select(prepare.label_code()).collect()]
     assert got == [0, 1, 2, -1, -1]
+
+
+def test_whole_numbers_of_any_length_that_fit_are_parsed(spark):
+    # made-up index lines: READ_COUNT is field 24, BASE_COUNT field 25
+    pairs = [("9223372036854775807", "0000000000000000000042"), ("-9223372036854775808", "9223372036854775808"), ("12x", "")]
+    lines = [(i, "\t".join(["f"] * 23 + [*pair, "x"])) for i, pair in enumerate(pairs)]
+    rows = index.parse_index(spark.createDataFrame(lines, "line_no long, line string")).orderBy("line_no").collect()
+    assert [(r.read_count, r.base_count) for r in rows] == [(2**63 - 1, 42), (-2**63, None), (None, None)]
+
+
+def test_a_mean_over_folds_needs_every_score():
+    assert tabular._mean_score([{"score": 0.5}, {"score": 1.0}]) == 0.75
+    assert tabular._mean_score([{"score": 0.5}, {"score": None}]) is None

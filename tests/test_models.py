@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from seqtab.operators import models
 from seqtab.plans import tabular
 
 
@@ -41,3 +44,14 @@ def test_grouped_cv_logistic_holds_its_floor(spark, data_dir):
         floors.append(held.where(F.col("label") == train_major).count() / held.count())
     mean_acc = sum(r["accuracy"] for r in res) / 3
     assert mean_acc >= sum(floors) / 3 - 0.02
+
+
+def test_forest_does_not_depend_on_the_partitions_of_its_input(spark):
+    rows = spark.range(300).select(F.col("id").alias("encounter_id"), (F.col("id") % 17).alias("a"), (F.col("id") % 23).alias("b"),
+                                   F.pmod(F.xxhash64("id"), F.lit(3)).cast("int").alias("label"))
+    features = Pipeline(stages=[VectorAssembler(inputCols=["a", "b"], outputCol="features")])
+    found = []
+    for parts in (1, 7):
+        model = models.fit_chain(features, models.random_forest(n_trees=5, max_depth=4), rows.repartition(parts, "b"))
+        found.append([r.probability for r in model.transform(rows).orderBy("encounter_id").select("probability").collect()])
+    assert found[0] == found[1]

@@ -11,7 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqtab.llm import bpe, exact_dedup, main_text, near_vectors, ngram_join, packing, quality, sharding, word_tokens
+from seqtab.llm import (bpe, exact_dedup, main_text, near_vectors, ngram_join, packing, quality, sharding, toxicity,
+                        word_tokens)
 
 
 def tokenizer_file(name: str) -> str:
@@ -73,3 +74,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     score = model.column(quality.statistics("text"))
     return documents.select("doc_id", (~quality.in_training(F.col("doc_id"))).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents by a model that has not seen a fifth of the labels."""
+    documents = _table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(documents, _table(spark, folder, "labels").where(toxicity.in_training(F.col("doc_id"))))
+    return toxicity.score_documents(documents, model).select(
+        "doc_id", (~toxicity.in_training(F.col("doc_id"))).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

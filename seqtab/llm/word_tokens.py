@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 from seqtab.llm.batches import map_slices
 from seqtab.llm.byte_pairs import BytePairs, id_bytes
 
-# Words a worker's cache holds before it starts anew, and the longest word it keeps.
-CACHE_WORDS = 1_000_000
+# Words that a worker remembers at most, and the longest of them: about 100 MB together.
+CACHE_WORDS = 400_000
 LONGEST_CACHED = 64
 # str.split() also breaks at these four separators, which are not white space in Unicode.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -39,12 +39,18 @@ def load_tokenizer(json: str) -> Tokenizer:
 
 
 class WordTable:
-    """Values of words' token ids: a fixed table, and a cache filled with what it misses."""
+    """Values of words' token ids: a fixed table, and a cache filled with what it misses.
+
+    Most words of a corpus are rare. A full cache therefore drops those that did not come up
+    again, and keeps the frequent ones.
+    """
 
     def __init__(self, json: str, value, fixed: dict | None = None):
         self.value, self.fixed = value, fixed or {}
         self.pairs, self.encode = BytePairs(json), load_tokenizer(json).encode_batch
         self.words, self.parts = {}, dict(self.fixed)
+        # Words found in the cache since it was last full.
+        self.again: set[str] = set()
 
     def _learn(self, new: list[str]) -> None:
         """Plain words are merged in one batch, in lower case and without punctuation, as most
@@ -62,10 +68,13 @@ class WordTable:
         """For each text the values of its words, in order."""
         split = [[t] if SEPARATORS.search(t) else t.split() for t in (t or "" for t in texts)]
         if len(self.words) > CACHE_WORDS:
-            self.words = {}
+            self.words = {w: self.words[w] for w in self.again} if len(self.again) <= CACHE_WORDS // 2 else {}
+            self.again = set()
         if len(self.parts) > CACHE_WORDS:
             self.parts = dict(self.fixed)
-        new = [w for w in set().union(*split) if w not in self.words]
+        distinct = set().union(*split)
+        new = list(distinct.difference(self.words))
+        self.again.update(distinct.difference(new))
         self._learn(new)
         out = [list(map(self.words.__getitem__, s)) for s in split]
         for word in new:

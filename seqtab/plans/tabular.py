@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -631,10 +632,8 @@ def _grouped_cv(spark: SparkSession, folder: str, classifier: str) -> DataFrame:
                      fold_table.groupBy("fold").agg(F.sum("n_rows").alias("n")).collect()}
     data = _with_folds(spark, folder, fold_table, "patient_nbr").cache()
     r = _roles()
-    res = cross_validate(
-        data, N_FOLDS,
-        lambda: feat.EncounterFeatures(r.categorical, r.numeric, encoder="one_hot", scaler="standard"),
-        lambda n: models.classifier(classifier, n))
+    chain = feat.EncounterFeatures(r.categorical, r.numeric, encoder="one_hot", scaler="standard")
+    res = cross_validate(data, N_FOLDS, chain, lambda n: models.classifier(classifier, n))
     out = [(x["fold"], int(rows_per_fold.get(x["fold"], 0)), x["n_scored"], x["score"]) for x in res]
     return spark.createDataFrame(out, "fold int, n_rows bigint, n_scored bigint, accuracy double")
 
@@ -659,10 +658,6 @@ def _stratified_data(spark: SparkSession, folder: str) -> DataFrame:
     return _with_folds(spark, folder, fold_table, "patient_nbr").cache()
 
 
-# Chain fits run at once during model comparison.
-PARALLEL_FITS = 6
-
-
 def _mean_score(folds_: list[dict]) -> float | None:
     """The mean over all folds; null when one of them has no score."""
     scores = [x["score"] for x in folds_]
@@ -671,17 +666,13 @@ def _mean_score(folds_: list[dict]) -> float | None:
 
 def _grid(spark: SparkSession, data: DataFrame, option: str, values, encoder_of, scaler_of):
     r = _roles()
-    pairs = [(clf, v) for clf in COMPARED_CLASSIFIERS for v in values]
-    candidates = [
-        ((lambda v=v: feat.EncounterFeatures(r.categorical, r.numeric, encoder=encoder_of(v),
-                                              scaler=scaler_of(v))),
-         (lambda n, clf=clf: models.classifier(clf, n)))
-        for clf, v in pairs]
-    results = evaluate_candidates(data, N_FOLDS, candidates, parallelism=PARALLEL_FITS)
+    preparations = [feat.EncounterFeatures(r.categorical, r.numeric, encoder=encoder_of(v), scaler=scaler_of(v)) for v in values]
+    results = evaluate_candidates(data, N_FOLDS, preparations, [partial(models.classifier, name) for name in COMPARED_CLASSIFIERS])
     out = []
-    for (clf, v), res in zip(pairs, results):
-        score = _mean_score(res)
-        out.append((clf, v, None if score is None else round(score, 3)))
+    for value, by_classifier in zip(values, results):
+        for name, res in zip(COMPARED_CLASSIFIERS, by_classifier):
+            score = _mean_score(res)
+            out.append((name, value, None if score is None else round(score, 3)))
     return spark.createDataFrame(out, f"classifier string, {option} string, accuracy double")
 
 
@@ -707,14 +698,10 @@ def grid_search_forest(spark: SparkSession, folder: str) -> DataFrame:
     fold_table = folds.shuffled_kfold(raw, "encounter_id", N_FOLDS, SEED)
     data = _with_folds(spark, folder, fold_table, "encounter_id").cache()
     r = _roles()
+    chain = feat.EncounterFeatures(r.categorical, r.numeric, encoder="one_hot", scaler="standard")
     points = [(t, sh) for t in GRID_TREES for sh in GRID_SHARES]
-    candidates = [
-        ((lambda: feat.EncounterFeatures(r.categorical, r.numeric, encoder="one_hot",
-                                         scaler="standard")),
-         (lambda n, t=t, sh=sh: models.random_forest(n_trees=t, feature_share=sh, seed=SEED)))
-        for t, sh in points]
-    results = evaluate_candidates(data, N_FOLDS, candidates, metric="auc",
-                                  parallelism=PARALLEL_FITS)
+    forests = [lambda n, t=t, sh=sh: models.random_forest(n_trees=t, feature_share=sh, seed=SEED) for t, sh in points]
+    results = evaluate_candidates(data, N_FOLDS, [chain], forests, metric="auc")[0]
     rows = []
     for (trees, share), res in zip(points, results):
         rows.append((trees, share, _mean_score(res)))

@@ -155,24 +155,31 @@ def _nearest(labels: list[bool | None]) -> list[tuple[tuple[int, bool], ...]]:
 
 
 def main_text(html: str | None) -> str:
-    """The article's blocks in page order, one per line; empty if there is none."""
+    """The article's blocks in page order, one per line; empty if there is none.
+
+    Where markup would leave nothing of the page, the blocks are judged by their text alone.
+    """
     page = blocks(html or "")
+    return _article(page) or _article([(line, linked, None) for line, linked, _ in page])
+
+
+def _article(page: list[tuple[str, float, bool | None]]) -> str:
     labels: list[bool | None] = []
-    # Open blocks other than short ones, and on how many sides the text must be kept.
-    likely: dict[int, int] = {}
+    # Open blocks other than short ones: they are kept beside kept text.
+    likely: list[int] = []
     for i, (line, linked, inside) in enumerate(page):
         words = _WORD.findall(line.lower())
         stops = sum(w in _STOP_WORDS for w in words) / max(len(words), 1)
         short = len(line) < SHORT
         label: bool | None = None
-        if inside is False or linked > MANY_LINKS:
+        if inside is False or linked > MANY_LINKS and not inside:
             label = False
-        elif inside and stops >= FEW_STOPS / 2:
+        elif inside and stops >= FEW_STOPS / 2 and linked <= MANY_LINKS:
             label = True
         elif not short and (stops >= MANY_STOPS or len(line) >= LONG and stops >= FEW_STOPS):
             label = True
         elif not short and (inside or stops >= FEW_STOPS):
-            likely[i] = 2 if inside else 1
+            likely.append(i)
         elif not short:
             label = False
         labels.append(label)
@@ -186,8 +193,8 @@ def main_text(html: str | None) -> str:
     sure = sum(len(line) for (line, _, _), label in zip(page, labels) if label)
     alone = sum(len(page[i][0]) for i in likely) > sure
     near = around()
-    for i, sides in likely.items():
-        labels[i] = alone or sum(keep for _, keep in near[i]) >= sides
+    for i in likely:
+        labels[i] = alone or any(keep for _, keep in near[i])
     if not any(labels):
         labels = [label is None and bool(inside) for label, (_, _, inside) in zip(labels, page)]
     # Between equally near neighbours the later one decides: headings precede their text.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from seqtab.llm.main_text import FEW_STOPS, LONG, MANY_STOPS, SHORT, _STOP_WORDS, _WORD, main_text
+from seqtab.llm.main_text import FEW_STOPS, LONG, MANY_STOPS, SHORT, _STOP_WORDS, _WORD, extract_main_text, main_text
 
 MENU = "<div><a href=/a>Home</a> <a href=/b>News</a> <a href=/c>Sport</a></div>"
 FOOTER = "<div><a href=/d>Contact</a> <a href=/e>Imprint</a></div>"
@@ -44,9 +44,9 @@ def test_text_decides_inside_article_tags_too():
     text = REPORTS["en"]
     tags = "Tags: turbines, offshore energy, engineering, Aberdeen, gearboxes, Denmark, renewable power, maritime technology"
     assert len(tags) >= SHORT
-    assert main_text(f"{MENU}<main><h1>Seven turbines</h1><p>{text}</p><p>{tags}</p></main>{FOOTER}") == f"Seven turbines\n{text}"
-    # Between two paragraphs, the same words are part of the text.
-    assert main_text(f"<main><p>{text}</p><p>{tags}</p><p>{text}</p></main>") == f"{text}\n{tags}\n{text}"
+    # Words without a sentence belong to the article they stand in, but not to one that they only follow.
+    assert main_text(f"{MENU}<main><h1>Seven turbines</h1><p>{text}</p><p>{tags}</p></main>{FOOTER}") == f"Seven turbines\n{text}\n{tags}"
+    assert main_text(f"<main><p>{text}</p></main><p>{tags}</p>{FOOTER}") == text
 
 
 def test_articles_without_known_stop_words_are_kept_whole():
@@ -84,3 +84,27 @@ def test_hidden_elements_do_not_split_a_line():
     page = ("<article><p>This is one<svg><g><svg/></g><p>x</p></svg> of the<button><div>Press</div></button> lines"
             "<script>if (a) '<p>'</script> in it.</p><style>p {}")
     assert main_text(page) == "This is one of the lines in it."
+
+
+@pytest.mark.parametrize("start,end", [("<article class=social>", "</article>"), ("<main><div class='legal-text'>", "</div></main>"),
+                                       ("<div class=widget>", "</div>")])
+def test_names_that_would_empty_the_page_are_not_believed(start, end):
+    text = REPORTS["en"]
+    assert main_text(f"{MENU}{start}<p>{text}</p><p>{text}</p>{end}{FOOTER}") == f"{text}\n{text}"
+
+
+def test_linked_and_bare_paragraphs_of_an_article_are_kept():
+    text, linked = REPORTS["en"], "<a href=/r>The council's full report</a> was published today"
+    bare = "Turbines, gearboxes, Aberdeen, Denmark, engineers, output, trials, Monday, March, Clarke"
+    page = f"{MENU}<article><h1>Turbines</h1><p>{linked}</p><p>{bare}</p><p>{text}</p><p>{linked}</p></article>{FOOTER}"
+    plain = "The council's full report was published today"
+    assert main_text(page) == f"Turbines\n{plain}\n{bare}\n{text}\n{plain}"
+    assert main_text(f"<article><h1>Turbines</h1><p>{bare}</p><p>{text}</p></article>") == f"Turbines\n{bare}\n{text}"
+
+
+def test_empty_repeated_and_clashing_rows(spark):
+    page = f"<article><p>{REPORTS['en']}</p></article>"
+    rows = spark.createDataFrame([(1, "u", page, "x"), (1, "u", page, "x"), (None, None, None, None)], "page_id long, url string, html string, text string")
+    found = [tuple(r) for r in extract_main_text(rows).collect()]
+    assert found == [(1, "u", REPORTS["en"], len(REPORTS["en"]))] * 2 + [(None, None, "", 0)]
+    assert extract_main_text(rows.limit(0)).count() == 0

@@ -114,8 +114,3 @@ def share_within(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     totals = counts.groupBy(*keys).agg(F.sum("n").alias("_total"))
     return (counts.join(totals, keys, "inner")
                   .withColumn("share", F.col("n") / F.col("_total")).drop("_total"))
-
-
-def window_count(k: int, seq: str = "line") -> Column:
-    """Aggregate expression: number of length-k windows over the lines."""
-    return F.sum(F.greatest(F.length(col_of(seq)) - (k - 1), F.lit(0))).cast("long")

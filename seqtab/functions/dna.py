@@ -27,6 +27,12 @@ def is_accepted(line, alphabet: str = DNA_ALPHABET) -> Column:
     return F.translate(col_of(line), alphabet, "") == F.lit("")
 
 
+def canonical(kmer) -> Column:
+    """The smaller of a k-mer and its reverse complement; N stays N."""
+    c = col_of(kmer)
+    return F.least(c, F.translate(F.reverse(c), "ACGT", "TGCA"))
+
+
 def drop_trailing_cr(line) -> Column:
     """Remove one trailing carriage return, if present."""
     c = col_of(line)

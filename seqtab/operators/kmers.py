@@ -31,8 +31,9 @@ def _positions(seq: Column, k: int, read_length: int | None) -> Column:
     return F.sequence(F.lit(1), F.lit(read_length - k + 1))
 
 
-def _with_windows(df: DataFrame, k: int, seq: str, read_length: int | None,
-                  keep: Sequence[str], as_binary: bool) -> DataFrame:
+def with_windows(df: DataFrame, k: int, seq: str, read_length: int | None,
+                 keep: Sequence[str], as_binary: bool) -> DataFrame:
+    """``keep``, ``pos`` and ``kmer`` of every window; binary windows are cut faster."""
     s = F.col(seq)
     if read_length is None:
         df = df.where(F.length(s) >= k)
@@ -58,7 +59,7 @@ def kmer_windows(lines: DataFrame, k: int = 3, seq: str = "line",
     line gives exactly ``read_length - k + 1`` windows, cut short or empty
     past the end of the line (the fixed-length rule).
     """
-    out = _with_windows(lines, k, seq, read_length, list(keep), as_binary=True)
+    out = with_windows(lines, k, seq, read_length, list(keep), as_binary=True)
     return out.withColumn("kmer", F.col("kmer").cast("string")).withColumn(
         "pos", F.col("pos").cast("int"))
 
@@ -71,7 +72,7 @@ def kmer_counts(lines: DataFrame, k: int = 3, seq: str = "line",
     lines first (for example with :func:`accepted_lines`).
     """
     keys = list(by)
-    windows = _with_windows(lines, k, seq, read_length, keys, as_binary=True)
+    windows = with_windows(lines, k, seq, read_length, keys, as_binary=True)
     return (windows.groupBy(*keys, "kmer").agg(F.count(F.lit(1)).alias("n"))
                    .select(*keys, F.col("kmer").cast("string").alias("kmer"), "n"))
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqtab.operators import fastq, heavy, index, kmers, positions
-from seqtab.functions.dna import DNA_ALPHABET
+from seqtab.functions.dna import DNA_ALPHABET, canonical
+from seqtab.operators import fastq, heavy, index, kmers, long_kmers, positions
 from seqtab.operators.partitioning import spread
 from seqtab.sources import tables
 
@@ -57,8 +57,7 @@ GROUP BY 1
 
 def kmer_counts_canonical(spark: SparkSession, folder: str) -> DataFrame:
     """3-mer counts with each k-mer merged with its reverse complement, named by the smaller."""
-    other = F.translate(F.reverse("kmer"), "ACGT", "TGCA")
-    return (kmer_counts(spark, folder).groupBy(F.least("kmer", other).alias("kmer"))
+    return (kmer_counts(spark, folder).groupBy(canonical("kmer").alias("kmer"))
             .agg(F.sum("n").alias("n")))
 
 
@@ -333,7 +332,7 @@ HEAVY_EPS = 0.00025
 
 
 def _k21_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return kmers.kmer_totals(_spread_lines(spark, folder), k=K21)
+    return long_kmers.long_kmer_counts(_spread_lines(spark, folder), k=K21).select("kmer", "n")
 
 
 def top_kmers_k21(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
@@ -381,12 +380,27 @@ def approx_distinct_kmers_k21(spark: SparkSession, folder: str,
     window is shuffled.
     """
     acc = kmers.accepted_lines(_spread_lines(spark, folder))
-    wins = kmers._with_windows(acc, K21, "line", None, [], as_binary=True)
+    wins = kmers.with_windows(acc, K21, "line", None, [], as_binary=True)
     return wins.agg(F.count(F.lit(1)).cast("long").alias("windows"),
                     F.approx_count_distinct("kmer", rsd=relative_sd).cast("double")
                     .alias("distinct_estimate"))
 
 
+def population_private_kmers_k21(spark: SparkSession, folder: str) -> DataFrame:
+    """21-mers read at least twice in one population and never in another: candidate markers.
+
+    Both strands count as one, and windows with an unknown base are ignored. Files whose
+    population is unknown are left out. The file table is joined to the lines, so Spark
+    broadcasts it while it is small and splits files with many lines otherwise.
+    """
+    pops = index.file_populations(tables.sequence_index(spark, folder)).where("population != 'UNKNOWN'")
+    lines = _spread_lines(spark, folder).join(pops, "file").select("population", "line")
+    counts = long_kmers.long_kmer_counts(lines, K21, by=["population"], both_strands=True)
+    return (counts.where(~F.col("kmer").contains("N")).groupBy("bucket", "kmer")
+            .agg(F.min("population").alias("population"), F.max("population").alias("_other"), F.sum("n").alias("n"))
+            .where("population = _other AND n >= 2").select("kmer", "population", "n"))
+
+
 def heavy_kmers_k21(spark: SparkSession, folder: str, phi: float = HEAVY_PHI,
                     eps: float = HEAVY_EPS) -> DataFrame:
     """Every 21-mer at or above ``phi`` of all windows, found in one bounded-memory pass.
@@ -486,13 +500,16 @@ SELECT upper(string_split(f[5], ' ')[1]) AS population, count(*) AS n_lines,
 FROM d WHERE n_fields = 26 GROUP BY 1
 """
 
-KMER_COUNTS_BY_POPULATION_SQL = _INDEX_FIELDS_CTE + f"""
+_POPULATIONS_CTE = _INDEX_FIELDS_CTE + """
 , p AS (SELECT regexp_extract(f[1], '([^/]*)$', 1) AS file,
                upper(string_split(f[5], ' ')[1]) AS population
         FROM d WHERE n_fields = 26),
 fp AS (SELECT file, CASE WHEN count(DISTINCT population) = 1 THEN min(population)
                          ELSE 'UNKNOWN' END AS population
        FROM p GROUP BY file),
+"""
+
+KMER_COUNTS_BY_POPULATION_SQL = _POPULATIONS_CTE + f"""
 w AS (SELECT file, substring(line, pos, 3) AS kmer
       FROM (SELECT file, line, unnest(generate_series(1, length(line) - 2)) AS pos
             FROM fastq_lines WHERE {_ACCEPTED} AND length(line) >= 3)),
@@ -501,6 +518,17 @@ c AS (SELECT coalesce(fp.population, 'UNKNOWN') AS population, kmer, count(*) AS
 SELECT population, kmer, n, n / sum(n) OVER (PARTITION BY population) AS share FROM c
 """
 
+POPULATION_PRIVATE_KMERS_K21_SQL = _POPULATIONS_CTE + f"""
+w AS (SELECT population, substring(line, pos, 21) AS kmer
+      FROM (SELECT population, line, unnest(generate_series(1, length(line) - 20)) AS pos
+            FROM fastq_lines JOIN fp USING (file)
+            WHERE population <> 'UNKNOWN' AND {_ACCEPTED} AND length(line) >= 21)),
+c AS (SELECT population, least(kmer, translate(reverse(kmer), 'ACGT', 'TGCA')) AS kmer
+      FROM w WHERE NOT contains(kmer, 'N'))
+SELECT kmer, min(population) AS population, count(*) AS n
+FROM c GROUP BY kmer HAVING min(population) = max(population) AND count(*) >= 2
+"""
+
 
 # ---------------------------------------------------------------- staging folder
 

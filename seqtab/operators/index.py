@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqtab.functions.dna import base_name, drop_trailing_cr
+from seqtab.functions.dna import base_name, drop_trailing_cr, run_id_of
 
 # Loose pattern for a read-file URL: 'ftp', then non-space characters, then
 # any one character and 'gz' (so '.tgz' names and comma-joined URLs match whole).
@@ -147,6 +147,30 @@ def file_populations(index: DataFrame, unknown: str = "UNKNOWN") -> DataFrame:
                                .otherwise(F.lit(unknown)).alias("population"))
 
 
+def withdrawn_files(index: DataFrame, lines: DataFrame) -> DataFrame:
+    """The files of ``lines`` whose run any well-formed index line calls withdrawn."""
+    runs = parse_index(index).where("withdrawn").select("run_id")
+    files = lines.select("file").distinct().withColumn("run_id", run_id_of("file"))
+    return files.join(runs, "run_id", "left_semi").select("file")
+
+
+def verify_staged_reads(index: DataFrame, lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Valid records of every staged file against the read count that its index entry claims.
+
+    Of several entries for a file, the last one counts. ``status`` is 'complete', 'incomplete'
+    or 'excess', 'no_claim' when the entry gives no count, and 'unlisted' without an entry.
+    """
+    url = F.col("fastq_file")
+    claims = (parse_index(index).where(url.contains("/")).groupBy(base_name(url).alias("file"))
+              .agg(F.max_by(F.struct("read_count"), "line_no").alias("_entry")))
+    counted = records.groupBy("file").agg(F.count(F.lit(1)).alias("_n"))
+    n, claimed = F.coalesce("_n", F.lit(0)).cast("long"), F.col("_entry.read_count")
+    status = (F.when(F.col("_entry").isNull(), "unlisted").when(claimed.isNull(), "no_claim")
+              .when(n < claimed, "incomplete").when(n > claimed, "excess").otherwise("complete"))
+    return (lines.select("file").distinct().join(counted, "file", "left").join(claims, "file", "left")
+            .select("file", n.alias("n_records"), claimed.alias("read_count"), status.alias("status")))
+
+
 def file_kind(name: Column) -> Column:
     """'reads', 'partial', 'checksum' or 'other' from a file name's ending."""
     return (F.when(name.endswith(".fastq.gz"), "reads")

@@ -8,7 +8,7 @@
 * :func:`restartable_kmer_count` - pooled counts in file batches with a
   durable progress table, so a stopped run resumes without double counting.
 * :func:`merge_batch_into_totals` - add a batch's counts to a totals table,
-  ignoring a batch that was already merged.
+  ignoring a batch that was already merged; :func:`retract_files` takes files back out.
 * :func:`parse_fastq_files`, :func:`parse_sequence_index`, :func:`write_fetch_list`
   and :func:`write_clean_encounters` - the parsing and selection steps that turn
   raw inputs into tables, each writing its result and its quarantine.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from seqtab.functions.dna import DNA_ALPHABET, run_id_of
 from seqtab.operators import fastq, index, kmers, prepare
-from seqtab.sources import published, tables
+from seqtab.sources import changes, published, tables
 from seqtab.sources.text import (input_files, is_first_line, one_split_per_task, read_lines,
                                  read_numbered_lines, unsplittable_skew)
 
@@ -182,24 +182,37 @@ def read_pooled_counts(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     """The current totals (kmer, n)."""
-    return published.read_latest(spark, totals_dir, _COUNTS)
+    return changes.totals(spark, totals_dir)
 
 
 def merge_batch_into_totals(spark: SparkSession, totals_dir: str, batch: DataFrame,
                             batch_id: str) -> bool:
     """Add a batch's (kmer, n) to the totals; a batch id merged before is ignored.
 
-    Each merge publishes a new version of the table (matching k-mers add, new
-    ones are inserted), so a merge that stops half-way leaves the previous totals
+    Only the batch is written. A merge that stops half-way leaves the previous totals
     in force. Returns False when the batch had already been merged.
     """
-    log = published.read_log(spark, totals_dir)
-    if not log.where(F.array_contains("names", batch_id)).isEmpty():
-        return False
-    version = published.latest_version(spark, totals_dir)
-    merged = kmers.merge_counts(read_totals(spark, totals_dir), batch.select("kmer", "n"))
-    published.publish(merged, totals_dir, 0 if version is None else version + 1, [batch_id])
-    return True
+    return changes.add(batch, totals_dir, [batch_id])
+
+
+def retract_files(spark: SparkSession, totals_dir: str, lines: DataFrame, files: DataFrame,
+                  k: int = 3) -> int:
+    """Take the k-mers of some files back out of the totals; returns how many files that were.
+
+    ``lines`` holds the lines of the counted files and ``files`` the names (``file``) to take out.
+    Only their lines are counted, and the files that stay are not read again where the lines are
+    partitioned by file. The names are recorded with the change, so files taken out before are
+    passed over. They go through the driver, as every list of files does.
+    """
+    prefix = "retracted "
+    done = changes.names(spark, totals_dir)
+    staged = lines.select("file").distinct().join(files.select("file").distinct(), "file")
+    names = sorted(row["file"] for row in staged.collect() if prefix + row["file"] not in done)
+    if names:
+        gone = lines.join(spark.createDataFrame([(name,) for name in names], "file string"), "file", "left_semi")
+        counts = kmers.kmer_totals(gone, k=k).select("kmer", (-F.col("n")).alias("n"))
+        changes.add(counts, totals_dir, [prefix + name for name in names])
+    return len(names)
 
 
 # ---------------------------------------------------------------- parsing jobs
@@ -237,26 +250,27 @@ def parse_sequence_index(spark: SparkSession, index_path: str, table_path: str,
 
 
 def write_fetch_list(spark: SparkSession, index_path: str, term: str, out_path: str) -> int:
-    """Write the URLs of the index lines selected by ``term``, one per line.
+    """Write the URLs of the index lines selected by ``term``, and the selected lines without one.
 
-    A selected line without a URL is not an error: it is left out of the
-    list, logged with its line number, and counted in the return value.
+    One pass writes two text folders: ``outcome=fetch`` with a URL per line, and ``outcome=no_url``
+    with every other selected line, as line number, tab, line. Returns the number of the latter.
     """
     with one_split_per_task(spark):
-        lines = read_numbered_lines(spark, index_path).select("line_no", "line")
-        picked = index.sample_selection(lines, term).persist()
-        try:
-            picked.where(F.col("url").isNotNull()).select(F.col("url").alias("value")) \
-                  .coalesce(1).write.text(out_path)
-            missing = [r["line_no"] for r in
-                       picked.where(F.col("url").isNull()).select("line_no").limit(1000).collect()]
-            n_missing = picked.where(F.col("url").isNull()).count()
-        finally:
-            picked.unpersist()
-    if n_missing:
-        _log.warning("%d selected index lines have no read-file URL (first: %s)",
-                     n_missing, missing[:20])
-    return n_missing
+        lines = index.term_lines(read_numbered_lines(spark, index_path), term)
+        url = index.first_url("line")
+        (lines.select(F.coalesce(url, F.concat_ws("\t", F.col("line_no").cast("string"), "line")).alias("value"),
+                      F.when(url.isNull(), "no_url").otherwise("fetch").alias("outcome"))
+              .repartition("outcome").write.partitionBy("outcome").text(out_path))
+    missing = read_fetch_list(spark, out_path, "no_url").count()
+    if missing:
+        _log.warning("%d selected index lines have no read-file URL; see %s/outcome=no_url", missing, out_path)
+    return missing
+
+
+def read_fetch_list(spark: SparkSession, path: str, outcome: str = "fetch") -> DataFrame:
+    """The lines (``value``) that :func:`write_fetch_list` wrote for an outcome; maybe none."""
+    written = spark.read.schema("value string, outcome string").option("lineSep", "\n").text(path)
+    return written.where(F.col("outcome") == outcome).select("value")
 
 
 def write_clean_encounters(spark: SparkSession, folder: str, out_path: str) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seqtab.functions.dna import DNA_ALPHABET, canonical
 from seqtab.operators import fastq, heavy, index, kmers, long_kmers, positions
 from seqtab.operators.partitioning import spread
+from seqtab.session import scratch_dir
 from seqtab.sources import tables
 
 # Population searched for by the sample-selection job.
@@ -322,6 +323,20 @@ FROM x
 """
 
 
+def verify_staged_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staged file's valid records against the read count in the index.
+
+    The result is stored under the checkpoint folder, next to a text list of the
+    incomplete files, which need to be fetched again.
+    """
+    path = scratch_dir(spark, "staged-reads")
+    index.verify_staged_reads(tables.sequence_index(spark, folder), _lines(spark, folder),
+                              fastq_records(spark, folder)).write.parquet(f"{path}/files")
+    checked = spark.read.parquet(f"{path}/files")
+    checked.where("status = 'incomplete'").select("file").coalesce(1).write.text(f"{path}/fetch_again")
+    return checked
+
+
 # ---------------------------------------------------------------- 21-mers
 
 K21 = 21
@@ -530,6 +545,20 @@ FROM c GROUP BY kmer HAVING min(population) = max(population) AND count(*) >= 2
 """
 
 
+VERIFY_STAGED_READS_SQL = f"""
+SELECT file, coalesce(n, 0) AS n_records, read_count,
+       CASE WHEN listed IS NULL THEN 'unlisted' WHEN read_count IS NULL THEN 'no_claim'
+            WHEN coalesce(n, 0) < read_count THEN 'incomplete'
+            WHEN coalesce(n, 0) > read_count THEN 'excess' ELSE 'complete' END AS status
+FROM (SELECT DISTINCT file FROM fastq_lines)
+LEFT JOIN (SELECT file, count(*) AS n FROM ({FASTQ_RECORDS_SQL}) GROUP BY file) USING (file)
+LEFT JOIN (SELECT regexp_extract(fastq_file, '/([^/]*)$', 1) AS file, read_count, true AS listed
+           FROM ({SEQUENCE_INDEX_PARSE_SQL}) WHERE contains(fastq_file, '/')
+           QUALIFY row_number() OVER (PARTITION BY regexp_extract(fastq_file, '/([^/]*)$', 1)
+                                      ORDER BY line_no DESC) = 1) USING (file)
+"""
+
+
 # ---------------------------------------------------------------- staging folder
 
 def staged_file_listing(spark: SparkSession, folder: str) -> DataFrame:

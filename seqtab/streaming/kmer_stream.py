@@ -1,12 +1,11 @@
 """Running k-mer totals over read files as they land in a folder.
 
 A Structured Streaming file source picks up new files one per micro-batch
-(oldest first), so the totals are updated once per arrival. The k-mer
-aggregation is stateful; its state and the list of files already read live
-in the checkpoint, so after a stop the query resumes where it left off and
-never reads a file twice. Each micro-batch writes the complete current
-counts to a new folder and then names it in a log, so a batch that stops
-half-way is written again when replayed; readers take the newest batch.
+(oldest first), so the totals are updated once per arrival. Each micro-batch
+counts its own files and adds them to the totals as one change, under the
+batch's number. The list of files already read lives in the checkpoint: after
+a stop the query resumes where it left off, and a batch that is replayed
+although its change was made is passed over. No state is kept per k-mer.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seqtab.functions.dna import DNA_ALPHABET
 from seqtab.operators import kmers
 from seqtab.session import sql_conf
-from seqtab.sources import published
+from seqtab.sources import changes
 
 
 def start_running_totals(spark: SparkSession, landing_dir: str, totals_dir: str,
@@ -27,22 +26,20 @@ def start_running_totals(spark: SparkSession, landing_dir: str, totals_dir: str,
     lines = (spark.readStream.format("text").option("lineSep", "\n")
              .option("maxFilesPerTrigger", files_per_batch).load(landing_dir)
              .withColumnRenamed("value", "line"))
-    counts = kmers.kmer_counts(kmers.accepted_lines(lines), k=k)
 
-    def publish(batch, batch_id):
-        published.publish(batch, totals_dir, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = kmers.kmer_counts(kmers.accepted_lines(batch), k=k)
+        changes.add(counts, totals_dir, [f"micro-batch {batch_id}"])
 
-    # The state is keyed by k-mer, so more state partitions than possible
-    # k-mers (or than cores) only add empty tasks to every micro-batch. The
-    # count is fixed when the stream first starts; a resumed stream keeps
-    # the one recorded in its checkpoint.
+    # Micro-batches run without adaptive execution, so more shuffle partitions than
+    # possible k-mers (or than cores) would only add empty tasks to each of them.
     parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
                 len(DNA_ALPHABET) ** k, int(spark.sparkContext.defaultParallelism))
     with sql_conf(spark, spark__sql__shuffle__partitions=max(1, parts)):
-        return (counts.writeStream.outputMode("complete").foreachBatch(publish)
-                      .option("checkpointLocation", checkpoint_dir).start())
+        return (lines.writeStream.foreachBatch(add)
+                     .option("checkpointLocation", checkpoint_dir).start())
 
 
 def read_running_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    """The totals of the newest micro-batch (kmer, n)."""
-    return published.read_latest(spark, totals_dir, "kmer string, n long")
+    """The totals of all files that have arrived (kmer, n)."""
+    return changes.totals(spark, totals_dir)

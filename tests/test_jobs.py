@@ -159,10 +159,24 @@ def test_parse_sequence_index_and_fetch_list(spark):
     assert len(rows) == 1 and rows[0]["line_no"] == 2 and str(rows[0]["submission_date"]) == "2009-06-12"
     assert [(r["line_no"], r["n_fields"]) for r in spark.read.parquet(quarantine).collect()] == [(3, 2)]
     missing = jobs.write_fetch_list(spark, path, "Vardeni", os.path.join(d, "fetch"))
-    urls = [r["value"] for r in spark.read.text(os.path.join(d, "fetch")).collect()]
+    urls = [r["value"] for r in jobs.read_fetch_list(spark, os.path.join(d, "fetch")).collect()]
     assert missing == 0
     assert sorted(urls) == ["ftp://x/R1/R1_1.fastq.gz", "ftp://x/R2.fastq.gz"]
     assert jobs.write_fetch_list(spark, path, "note", os.path.join(d, "fetch2")) == 1
+    assert jobs.write_fetch_list(spark, path, "absent", os.path.join(d, "fetch3")) == 0
+
+
+def test_every_selected_line_without_a_url_is_reported(spark):
+    d = tempfile.mkdtemp(prefix="seqtab-index-")
+    path = os.path.join(d, "index.tsv")
+    lines = [f"Vardeni sample {i}" + (" ftp://x/a.gz" if i % 5 == 0 else "") for i in range(1500)]
+    with open(path, "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    out = os.path.join(d, "fetch")
+    assert jobs.write_fetch_list(spark, path, "Vardeni", out) == 1200
+    report = {r.value for r in jobs.read_fetch_list(spark, out, "no_url").collect()}
+    assert report == {f"{i}\t{line}" for i, line in enumerate(lines) if i % 5}
+    assert jobs.read_fetch_list(spark, out).count() == 300
 
 
 def test_clean_encounters_job_checks_the_schema(spark, data_dir):

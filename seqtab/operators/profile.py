@@ -190,3 +190,30 @@ def density_by_class(clean: DataFrame, features: Sequence[str], outcome: str,
                     .agg(F.sum(kern).alias("_k"))
                     .select("column", "outcome", F.col("point").cast("int"), "x",
                             (F.col("_k") / norm).alias("density")))
+
+
+def outcome_association(clean: DataFrame, columns: Sequence[str], outcome: str, classes: int) -> DataFrame:
+    """How strongly each column goes with the outcome: (column, n_rows, n_values, chi2, strength).
+
+    ``outcome`` holds codes from 0 to ``classes`` - 1. Every distinct value is a category and nulls
+    are left out. ``chi2`` is Pearson's statistic. ``strength`` is Cramer's V with the correction of
+    Bergsma (2013), so that columns with many values do not look related by chance alone; it is null
+    where the table of counts is too small for it.
+
+    Chi-squared is n * (sum of o^2 / (row total * column total) - 1). The column total is a constant
+    of each class, so sums per value, then per column, are enough and nothing is joined.
+    """
+    codes = range(classes)
+    rows = long_form(clean, columns, keep=[outcome]).where("value is not null")
+    per_value = rows.groupBy("column", "value").agg(
+        F.count("*").alias("n"), *(F.count_if(F.col(outcome) == j).alias(f"o{j}") for j in codes))
+    sums = per_value.groupBy("column").agg(
+        F.sum("n").alias("n_rows"), F.count("*").alias("n_values"), *(F.sum(f"o{j}").alias(f"c{j}") for j in codes),
+        *(F.sum(F.col(f"o{j}") * F.col(f"o{j}") / F.col("n")).alias(f"s{j}") for j in codes))
+    share = sum((F.coalesce(F.try_divide(f"s{j}", f"c{j}"), F.lit(0.0)) for j in codes), F.lit(0.0))
+    n, r = F.col("n_rows"), F.col("n_values")
+    c = sum(((F.col(f"c{j}") > 0).cast("int") for j in codes), F.lit(0))
+    excess = F.greatest(F.lit(0.0), F.col("chi2") / n - F.try_divide((r - 1) * (c - 1), n - 1))
+    room = F.least(F.try_divide((r - 1) * (n - r), n - 1), F.try_divide((c - 1) * (n - c), n - 1))
+    return sums.withColumn("chi2", F.greatest(F.lit(0.0), n * (share - 1))).select(
+        "column", "n_rows", "n_values", "chi2", F.sqrt(F.try_divide(excess, room)).alias("strength"))

@@ -12,6 +12,7 @@ import logging
 import math
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -244,6 +245,30 @@ def _pair_sql() -> str:
 PAIR_BINS_BY_CLASS_SQL = _pair_sql()
 
 
+def outcome_association(spark: SparkSession, folder: str) -> DataFrame:
+    """Strength of association between readmission and every feature, over labelled encounters."""
+    loaded = prepare.labelled(prepare.load_encounters(_raw(spark, folder)))
+    return profile.outcome_association(loaded, _ROLES.features, "label", len(prepare.CLASSES))
+
+
+OUTCOME_ASSOCIATION_SQL = f"""
+WITH v AS (SELECT "column", value, label FROM (
+             SELECT {_LABEL_SQL} AS label, {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _ROLES.features)}
+             FROM ({_CLEAN_SQL}))
+           UNPIVOT (value FOR "column" IN ({", ".join(_ROLES.features)})) WHERE label >= 0),
+o AS (SELECT "column", value, label, count(*) AS o FROM v GROUP BY ALL),
+x AS (SELECT "column", value, sum(o) AS r FROM o GROUP BY ALL),
+y AS (SELECT "column", label, sum(o) AS c FROM o GROUP BY ALL),
+t AS (SELECT "column", count(*) AS n, count(DISTINCT value) AS r, count(DISTINCT label) AS c FROM v GROUP BY 1),
+e AS (SELECT "column", t.n, t.r, t.c, sum((coalesce(o, 0) - x.r * y.c / t.n) ** 2 / (x.r * y.c / t.n)) AS chi2
+      FROM x JOIN y USING ("column") LEFT JOIN o USING ("column", value, label) JOIN t USING ("column") GROUP BY ALL)
+SELECT "column", n AS n_rows, r AS n_values, chi2,
+       sqrt(greatest(0, chi2 / n - (r - 1) * (c - 1) / nullif(n - 1, 0))
+            / nullif(least((r - 1) * (n - r) / nullif(n - 1, 0), (c - 1) * (n - c) / nullif(n - 1, 0)), 0)) AS strength
+FROM e
+"""
+
+
 def density_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class Gaussian kernel density of the pair-plot features on a 200-point grid."""
     return profile.density_by_class(_clean(spark, folder), PAIR_FEATURES, "readmitted")
@@ -619,6 +644,20 @@ def rbf_svm(spark: SparkSession, folder: str) -> DataFrame:
     return fit_and_predict(spark, folder, "rbf_svm", "standard", "one_hot", with_probs=False)[1]
 
 
+def predict_unlabelled_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Readmission predicted for the encounters whose outcome is not known.
+
+    The flexible preparation and a logistic regression are fitted on the labelled rows and saved
+    as one model under the checkpoint folder; the saved model then scores the other encounters.
+    """
+    path, r, data = scratch_dir(spark, "readmission-model"), _roles(), _labelled(spark, folder)
+    chain = feat.EncounterFeatures(r.categorical, r.numeric, encoder="one_hot", scaler="standard")
+    models.fit_chain(chain, models.classifier("logistic_regression", data.count()), data).write().save(path)
+    others = prepare.sentinel_to_null(_raw(spark, folder)).withColumn("label", prepare.label_code()).where("label < 0")
+    scored = _predictions(PipelineModel.load(path), others)
+    return scored.select("encounter_id", F.col("prediction").cast("int"), "p_0", "p_1", "p_2")
+
+
 # ---------------------------------------------------------------- cross-validation
 
 def _with_folds(spark: SparkSession, folder: str, fold_table: DataFrame, key: str) -> DataFrame:

@@ -55,3 +55,14 @@ def test_forest_does_not_depend_on_the_partitions_of_its_input(spark):
         model = models.fit_chain(features, models.random_forest(n_trees=5, max_depth=4), rows.repartition(parts, "b"))
         found.append([r.probability for r in model.transform(rows).orderBy("encounter_id").select("probability").collect()])
     assert found[0] == found[1]
+
+
+def test_unlabelled_encounters_are_scored_by_the_saved_model(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    unknown = (spark.read.parquet(f"{folder}/encounters.parquet")
+               .where("readmitted IS NULL OR readmitted NOT IN ('<30', '>30', 'NO')"))
+    rows = tabular.predict_unlabelled_encounters(spark, folder).collect()
+    assert sorted(r.encounter_id for r in rows) == sorted(r.encounter_id for r in unknown.select("encounter_id").distinct().collect())
+    for r in rows:
+        p = (r.p_0, r.p_1, r.p_2)
+        assert abs(sum(p) - 1) < 1e-9 and p[r.prediction] == max(p)

@@ -124,12 +124,13 @@ def pack(pieces: DataFrame, capacity: int, *identity: str) -> DataFrame:
     interchangeable. All other columns are kept. An empty table stays empty.
     """
     # Lengths in parts of the capacity, rounded up: where the parts fit, the pieces fit.
-    pieces = saved(pieces.withColumn("_size", F.ceil(F.col("length") * CLASSES / capacity).cast("int")))
+    parts = min(CLASSES, capacity)
+    pieces = saved(pieces.withColumn("_size", F.ceil(F.col("length") * parts / capacity).cast("int")))
     bars = sorted(pieces.groupBy("_size").count().collect())
     size, count = (np.array([bar[i] for bar in bars], np.int64) for i in (0, 1))
     spans, first = [], 0
     placed = np.zeros(len(size), np.int64)
-    for pattern, times in plan_patterns(size, count, CLASSES):
+    for pattern, times in plan_patterns(size, count, parts):
         for k in np.flatnonzero(pattern).tolist():
             spans.append((int(size[k]), int(placed[k]), int(placed[k] + times * pattern[k]), int(pattern[k]), first))
             placed[k] += times * pattern[k]

@@ -66,3 +66,23 @@ def test_unlabelled_encounters_are_scored_by_the_saved_model(spark, data_dir):
     for r in rows:
         p = (r.p_0, r.p_1, r.p_2)
         assert abs(sum(p) - 1) < 1e-9 and p[r.prediction] == max(p)
+
+
+def test_svm_separates_rings_and_stores_each_row_once_in_little_room(spark, monkeypatch):
+    angle, stored = F.col("id") * 0.7, []
+    ring = F.col("id") % 3
+    rows = spark.range(600).select((ring * F.cos(angle)).alias("a"), (ring * F.sin(angle)).alias("b"), ring.cast("int").alias("label"))
+    data = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    minimise = models._minimise
+
+    def watched(loss, *rest):
+        loss(rest[0])
+        stored.extend(r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+        return minimise(loss, *rest)
+
+    spark.catalog.clearCache()
+    monkeypatch.setattr(models, "_minimise", watched)
+    model = models.rbf_svm(600).fit(data)
+    assert model.transform(data).where("label = prediction").count() > 590
+    # 500 features of 2 bytes, not three copies with 8 bytes each
+    assert sum(stored) < 600 * 500 * 3

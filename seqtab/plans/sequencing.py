@@ -347,7 +347,7 @@ HEAVY_EPS = 0.00025
 
 
 def _k21_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return long_kmers.long_kmer_counts(_spread_lines(spark, folder), k=K21).select("kmer", "n")
+    return long_kmers.long_kmer_counts(_spread_lines(spark, folder), k=K21)
 
 
 def top_kmers_k21(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
@@ -410,10 +410,8 @@ def population_private_kmers_k21(spark: SparkSession, folder: str) -> DataFrame:
     """
     pops = index.file_populations(tables.sequence_index(spark, folder)).where("population != 'UNKNOWN'")
     lines = _spread_lines(spark, folder).join(pops, "file").select("population", "line")
-    counts = long_kmers.long_kmer_counts(lines, K21, by=["population"], both_strands=True)
-    return (counts.where(~F.col("kmer").contains("N")).groupBy("bucket", "kmer")
-            .agg(F.min("population").alias("population"), F.max("population").alias("_other"), F.sum("n").alias("n"))
-            .where("population = _other AND n >= 2").select("kmer", "population", "n"))
+    counts = long_kmers.long_kmer_counts(lines, K21, by=["population"], both_strands=True, private=True)
+    return counts.where(~F.col("kmer").contains("N") & (F.col("n") >= 2)).select("kmer", "population", "n")
 
 
 def heavy_kmers_k21(spark: SparkSession, folder: str, phi: float = HEAVY_PHI,

@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from seqtab.operators import long_kmers
+from seqtab.session import sql_conf
 
 OTHER = str.maketrans("ACGT", "TGCA")
 
@@ -51,6 +54,27 @@ def test_both_strands_count_as_one(spark):
         assert {r.kmer: r.n for r in long_kmers.long_kmer_counts(lines, both_strands=True).collect()} == want
 
 
+@pytest.mark.parametrize("k", [21, 31])
+def test_private_kmers_lie_in_one_group(spark, k):
+    lanes = {}
+    for lane, read in _reads():
+        for w in _windows(read, k):
+            lanes.setdefault(min(w, w[::-1].translate(OTHER)), []).append(lane)
+    lines = spark.createDataFrame(_reads(), "lane int, line string").repartition(3)
+    with sql_conf(spark, spark__sql__execution__arrow__maxRecordsPerBatch=30):
+        got = long_kmers.long_kmer_counts(lines, k, by=["lane"], both_strands=True, private=True, block=50).collect()
+    assert {r.kmer: (r.lane, r.n) for r in got} == {w: (found[0], len(found)) for w, found in lanes.items() if len(set(found)) == 1}
+
+
+def test_a_task_counts_some_buckets_at_a_time():
+    # made-up strings in eight buckets; the third is larger than a block
+    rows = pa.table({"bucket": np.repeat(np.arange(8), [9, 9, 90, 9, 9, 9, 9, 9]), "kmer": np.arange(153) % 5, "n": np.ones(153, dtype=np.int64)})
+    tables = list(long_kmers._bucket_counts(rows.to_batches(max_chunksize=7), ["bucket", "kmer"], lambda b: pa.Table.from_batches([b]), block=20))
+    assert len(tables) > 4 and max(map(len, tables)) <= 20
+    found = [(r["bucket"], r["kmer"], r["n"]) for t in tables for r in t.to_pylist()]
+    assert len(found) == len({r[:2] for r in found}) == 40 and sum(r[2] for r in found) == 153
+
+
 def test_neighbouring_windows_travel_together(spark):
     rng = random.Random(6)
     read = "".join(rng.choices("ACGT", k=5000))

@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqtab.functions.dna import DNA_ALPHABET, col_of, is_accepted
+from seqtab.operators.partitioning import target_parallelism
+
+# Letters whose windows one task counts read by read.
+TASK_LETTERS = 2_000_000
 
 
 def accepted_lines(lines: DataFrame, line: str = "line",
@@ -78,16 +82,22 @@ def kmer_counts(lines: DataFrame, k: int = 3, seq: str = "line",
 
 
 def kmer_counts_per_read(lines: DataFrame, k: int = 3, seq: str = "line",
-                         read_key: Sequence[str] = ("file", "line_no")) -> DataFrame:
+                         read_key: Sequence[str] = ("file", "line_no"),
+                         task_letters: int = TASK_LETTERS) -> DataFrame:
     """Occurrences of each k-mer within each read (one row per read and k-mer).
 
     The lines are hash-partitioned on the read key before windows are cut,
     so every read's windows are counted in the task that holds the read and
     the aggregation needs no shuffle of its own: one read moves once, instead
     of one partial count per distinct k-mer of the read.
+
+    Nearly every window gives a row of its own, so a task needs many times the memory
+    of its lines. A first pass adds up their letters, and the number of partitions follows from that.
     """
     keys = list(read_key)
-    return kmer_counts(lines.repartition(*keys), k=k, seq=seq, by=keys)
+    letters = lines.agg(F.sum(F.length(seq))).first()[0] or 0
+    partitions = max(target_parallelism(lines), -(-letters // task_letters))
+    return kmer_counts(lines.repartition(partitions, *keys), k=k, seq=seq, by=keys)
 
 
 def merge_counts(*tables: DataFrame, by: Sequence[str] = ()) -> DataFrame:

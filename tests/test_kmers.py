@@ -6,6 +6,7 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from seqtab.operators import kmers
 
@@ -70,3 +71,10 @@ def test_merge_adds_per_key(spark):
     a = spark.createDataFrame([("AAA", 2), ("CCC", 1)], "kmer string, n long")
     b = spark.createDataFrame([("AAA", 3), ("GGG", 4)], "kmer string, n long")
     assert _counts(kmers.merge_counts(a, b)) == {"AAA": 5, "CCC": 1, "GGG": 4}
+
+
+def test_per_read_counts_take_more_tasks_for_more_letters(spark):
+    lines = _lines(spark, ["ACGTACGTAC"] * 60)
+    found = kmers.kmer_counts_per_read(lines, task_letters=20).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r["task"] for r in found}) > 10
+    assert Counter(r["kmer"] for r in found for _ in range(r["n"])) == {"ACG": 120, "CGT": 120, "GTA": 120, "TAC": 120}

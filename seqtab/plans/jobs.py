@@ -21,6 +21,7 @@ end); ``read_length=None`` counts real windows only.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,6 +137,9 @@ def kmer_count_per_run(spark: SparkSession, input_pattern: str, output_path: str
 
 _COUNTS = "kmer string, n long"
 
+# File batches counted at once at most.
+MOST_BATCHES = 8
+
 
 def restartable_kmer_count(spark: SparkSession, input_pattern: str, work_dir: str, k: int = 3,
                            read_length: int | None = None, files_per_batch: int | None = None,
@@ -144,8 +148,9 @@ def restartable_kmer_count(spark: SparkSession, input_pattern: str, work_dir: st
 
     Each batch publishes its counts together with the names of its files, so a
     batch that stops half-way is simply redone. By default a batch has as many
-    files as the session has cores. ``max_batches`` stops early, as an
-    interruption would. When every file is done, the pooled counts are published
+    files as the session has cores. Small batches keep few cores busy, so several are
+    counted at once; those that finish together are recorded together.
+    ``max_batches`` stops early, as an interruption would. When every file is done, the pooled counts are published
     for :func:`read_pooled_counts`. Returns True once they cover all files.
     """
     parts = f"{work_dir}/parts"
@@ -153,16 +158,27 @@ def restartable_kmer_count(spark: SparkSession, input_pattern: str, work_dir: st
     done = {r["path"] for r in log.select(F.explode("names").alias("path")).collect()}
     version = (published.latest_version(spark, parts) or 0) + 1
     todo = [p for p in input_files(spark, input_pattern) if p not in done]
-    size = files_per_batch or int(spark.sparkContext.defaultParallelism)
-    ran = 0
-    while todo and (max_batches is None or ran < max_batches):
-        batch, todo = todo[:size], todo[size:]
-        counts = _count(read_lines(spark, batch), k, read_length,
-                        rebalance=unsplittable_skew(spark, batch))
-        published.publish(counts, parts, version, batch)
-        version += 1
-        ran += 1
-    if todo:
+    cores = int(spark.sparkContext.defaultParallelism)
+    size = files_per_batch or cores
+    batches = [todo[at:at + size] for at in range(0, len(todo), size)]
+    now = batches[:max_batches]
+    # Batches share the cores, so lines are only spread if all files together would leave cores idle.
+    skewed = bool(now) and unsplittable_skew(spark, [p for batch in now for p in batch])
+
+    def count(batch: list[str]) -> str:
+        return published.store(_count(read_lines(spark, batch), k, read_length, rebalance=skewed), parts)
+
+    pool = ThreadPoolExecutor(max_workers=min(MOST_BATCHES, max(1, 2 * cores // size)))
+    try:
+        running = {pool.submit(count, batch): batch for batch in now}
+        while running:
+            done = wait(running, return_when=FIRST_COMPLETED).done
+            entries = [(version + i, running.pop(job), job.result()) for i, job in enumerate(done)]
+            published.record(spark, parts, entries)
+            version += len(entries)
+    finally:
+        pool.shutdown(cancel_futures=True)
+    if len(now) < len(batches):
         return False
     final = f"{work_dir}/final"
     if published.latest_version(spark, final) != version - 1:

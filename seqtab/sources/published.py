@@ -1,7 +1,7 @@
 """Tables that appear all at once, so that a job stopped at any point can start again.
 
-Rows are first written to a new folder and then named in a log. Each log entry is one row in
-one file, which appears by a single rename. Readers only see folders that the log names;
+Rows are first written to a new folder and then named in a log. A log entry is one row. All entries
+recorded together are one file, which appears by a single rename. Readers only see folders that the log names;
 what a stopped job left behind is never read.
 """
 
@@ -26,12 +26,21 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
+def store(rows: DataFrame, root: str) -> str:
+    """Write ``rows`` to a new folder and return its name; no reader sees it before ``record`` names it."""
+    folder = f"data-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{root}/{folder}")
+    return folder
+
+
+def record(spark: SparkSession, root: str, entries: list[tuple[int, list[str], str]]) -> None:
+    """Name stored folders in the log, all at once: version, what it covers, folder. One caller at a time."""
+    spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/log")
+
+
 def publish(rows: DataFrame, root: str, version: int, names: list[str] | None = None) -> None:
     """Write ``rows`` as the given version; ``names`` tells what it covers."""
-    spark, folder = rows.sparkSession, f"data-{uuid.uuid4().hex}"
-    rows.write.parquet(f"{root}/{folder}")
-    entry = spark.createDataFrame([(version, names or [], folder)], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/log")
+    record(rows.sparkSession, root, [(version, names or [], store(rows, root))])
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:

@@ -68,6 +68,24 @@ def test_restartable_job_resumes_without_double_counting(spark):
     assert got == {("AAA",): 1, ("CCC",): 1, ("GGG",): 2, ("TTT",): 2, ("ACG",): 1, ("CGT",): 1}
 
 
+def test_restartable_job_counts_small_batches_at_once(spark, monkeypatch):
+    from threading import Barrier
+
+    d, together, store = _stage(), Barrier(3, timeout=60), jobs.published.store
+
+    def meeting(rows, root):
+        if root.endswith("parts"):
+            # Every batch waits here until all three are being counted.
+            together.wait()
+        return store(rows, root)
+
+    monkeypatch.setattr(jobs.published, "store", meeting)
+    work = os.path.join(d, "work")
+    assert jobs.restartable_kmer_count(spark, f"{d}/*.fastq.gz", work, files_per_batch=1)
+    log = jobs.published.read_log(spark, f"{work}/parts").collect()
+    assert sorted(r["version"] for r in log) == [1, 2, 3] and all(len(r["names"]) == 1 for r in log)
+
+
 @pytest.mark.parametrize("stop_at", range(6))
 def test_restartable_job_survives_a_stop_at_any_write(spark, monkeypatch, stop_at):
     from pyspark.sql import DataFrameWriter

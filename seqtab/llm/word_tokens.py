@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -21,7 +22,7 @@ LONGEST_CACHED = 64
 # str.split() also breaks at these four separators, which are not white space in Unicode.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # A word of Latin letters with closing punctuation: letters and punctuation never merge.
-_PLAIN = re.compile("([a-zß-öø-ÿœ]+)([.,;:!?]*)")
+_LATIN, _MARKS = re.compile("[a-zß-öø-ÿœ]+"), ".,;:!?"
 
 
 def read_tokenizer(path: str) -> str:
@@ -46,7 +47,7 @@ class WordTable:
     """
 
     def __init__(self, json: str, value, fixed: dict | None = None):
-        self.value, self.fixed = value, fixed or {}
+        self.value, self.fixed = value, {"": value([])} | (fixed or {})
         self.pairs, self.encode = BytePairs(json), load_tokenizer(json).encode_batch
         self.words, self.parts = {}, dict(self.fixed)
         # Words found in the cache since it was last full.
@@ -55,14 +56,21 @@ class WordTable:
     def _learn(self, new: list[str]) -> None:
         """Plain words are merged in one batch, in lower case and without punctuation, as most
         new words differ from known ones only so; the tokenizer itself encodes all others."""
-        plain = {w: m for w in new if (m := _PLAIN.fullmatch(w.lower()))}
-        other = [w for w in new if w not in plain]
+        plain, letters, marks, other = [], [], [], []
+        for word, low in zip(new, map(str.lower, new)):
+            body = low.rstrip(_MARKS)
+            if body.isalpha() and (body.isascii() or _LATIN.fullmatch(body)):
+                plain.append(word)
+                letters.append(body)
+                marks.append(low[len(body):])
+            else:
+                other.append(word)
         self.words.update(zip(other, (self.value(e.ids) for e in self.encode(other, add_special_tokens=False))))
-        parts = list({p for m in plain.values() for p in m.groups() if p and p not in self.parts})
+        parts = list({*letters, *marks}.difference(self.parts))
         merged = self.pairs.merge([p.encode() for p in parts])
         self.parts.update(zip(parts, merged if self.value is id_bytes else [len(i) // 4 for i in merged]))
-        known = self.parts
-        self.words.update({w: known[m[1]] + known[m[2]] if m[2] else known[m[1]] for w, m in plain.items()})
+        known = self.parts.__getitem__
+        self.words.update(zip(plain, map(add, map(known, letters), map(known, marks))))
 
     def look_up(self, texts: list[str | None]) -> list[list]:
         """For each text the values of its words, in order."""
@@ -74,7 +82,8 @@ class WordTable:
             self.parts = dict(self.fixed)
         distinct = set().union(*split)
         new = list(distinct.difference(self.words))
-        self.again.update(distinct.difference(new))
+        distinct.difference_update(new)
+        self.again |= distinct
         self._learn(new)
         out = [list(map(self.words.__getitem__, s)) for s in split]
         for word in new:

@@ -26,12 +26,16 @@ from pyspark.sql import types as T
 
 from seqtab.functions.dna import DNA_ALPHABET
 from seqtab.operators.kmers import accepted_lines
+from seqtab.operators.partitioning import target_parallelism
 
 WORD = 11
 
 # Minimisers are folded into this many buckets: far more than a cluster has tasks, in few bytes.
 BUCKETS = 1 << 20
 
+# Letters of the lines whose strings one task sorts; few enough to be sorted in memory.
+TASK_LETTERS = 20_000_000
+
 # Letters cut, and windows counted, at once by a task; bounds its memory whatever the length of a line.
 BLOCK = 1 << 20
 
@@ -195,15 +199,20 @@ def _bucket_counts(batches, by: list[str], make, block: int):
 
 def long_kmer_counts(lines: DataFrame, k: int = 21, seq: str = "line", by: Sequence[str] = (),
                      both_strands: bool = False, alphabet: str = DNA_ALPHABET, private: bool = False,
-                     block: int = BLOCK) -> DataFrame:
+                     block: int = BLOCK, task_letters: int = TASK_LETTERS) -> DataFrame:
     """Occurrences of each k-mer of the accepted lines: ``by``..., ``kmer``, ``n``.
 
+    A first pass adds up the letters, and the number of tasks that sort and count follows from that.
+
     With ``both_strands``, a k-mer and its reverse complement are one, written as the smaller of
     the two. With ``private``, only k-mers found in a single group of ``by`` are returned. Lines
     shorter than k give nothing.
     """
     keys, numbers = list(by), _Numbers(k, alphabet)
-    strings = window_strings(accepted_lines(lines, seq, alphabet), k, seq, keys)
+    accepted = accepted_lines(lines, seq, alphabet)
+    letters = accepted.agg(F.sum(F.length(seq))).first()[0] or 0
+    partitions = max(target_parallelism(lines), -(-letters // task_letters))
+    strings = window_strings(accepted, k, seq, keys)
 
     def count(batches):
         kmer = ["bucket", *numbers.names]
@@ -215,4 +224,4 @@ def long_kmer_counts(lines: DataFrame, k: int = 21, seq: str = "line", by: Seque
             yield from pa.table({key: found[key] for key in keys} | {"kmer": numbers.text(found), "n": found["n"]}).to_batches(max_chunksize=100_000)
 
     out = T.StructType([*(lines.schema[key] for key in keys), T.StructField("kmer", T.StringType()), T.StructField("n", T.LongType())])
-    return strings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, out)
+    return strings.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(count, out)

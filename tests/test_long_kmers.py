@@ -88,3 +88,10 @@ def test_empty_table_and_small_k(spark):
     assert long_kmers.long_kmer_counts(none).collect() == []
     with pytest.raises(ValueError):
         long_kmers.long_kmer_counts(none, k=11)
+
+
+def test_more_letters_are_sorted_by_more_tasks(spark):
+    lines = spark.createDataFrame(_reads(), "file int, line string")
+    many, few = (long_kmers.long_kmer_counts(lines, task_letters=n) for n in (200, 10**9))
+    assert many.rdd.getNumPartitions() > 50 > few.rdd.getNumPartitions()
+    assert sorted(many.collect()) == sorted(few.collect())

uninformative_columns: count distinct rows by their hashes

Symptom: The query shuffled 59.5 MB for 252,500 encounters, a table of about 5 MB.
Evidence: 53 MB of that came from counting distinct rows, which sent all 50 columns of every row through the shuffle.
Fix: Distinct rows are counted by two hashes of the row, 96 bits together, which also cover where nulls stand.
Effect: at 1 GB of input CPU 188 -> 173 s, shuffle 0.59 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 176 -> 50 MB; at 6 GB of input CPU 502 -> 439 s, shuffle 3.53 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 671 -> 202 MB; with hot keys, at 1 GB of input CPU 200 -> 188 s, shuffle 0.59 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 176 -> 50 MB.

@@ -133,11 +133,17 @@ def uninformative_columns(raw: DataFrame) -> DataFrame:
     """Columns with at most one distinct value, or as many as there are distinct rows.
 
     Distinct values per column come from one long-form aggregation: values
-    are deduplicated per column, then counted.
+    are deduplicated per column, then counted. Distinct rows are counted by
+    two hashes of the whole row, so that no column has to be shuffled for them.
+    Together they have 96 bits: that any two among ten billion different rows
+    agree in both has a chance below one in a billion.
     """
     clean = sentinel_to_null(raw)
     cols = clean.columns
-    distinct_rows = clean.distinct().agg(F.count(F.lit(1)).alias("R")).scalar()
+    # Hash functions pass over nulls, so which cells are null is hashed as well.
+    cells = [*cols, *[F.isnull(c) for c in cols]]
+    row_hashes = clean.select(F.xxhash64(*cells).alias("h1"), F.hash(*cells).alias("h2"))
+    distinct_rows = row_hashes.distinct().agg(F.count(F.lit(1)).alias("R")).scalar()
     lf = long_form(clean, cols).where(F.col("value").isNotNull())
     nd = lf.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
     names = clean.sparkSession.createDataFrame([(c,) for c in cols], "column string")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from seqtab.operators import index, prepare, profile
 from seqtab.plans import tabular
 
@@ -26,6 +28,33 @@ def test_only_the_exact_marker_becomes_null(spark):
     assert sorted(got, key=str) == sorted([(None, 1), ("a?", 2), ("", 3), ("? ", None)], key=str)
 
 
+def _flagged(df):
+    return {r["column"]: (r["n_distinct"], r["reason"]) for r in prepare.uninformative_columns(df).collect()}
+
+
+def test_a_row_id_has_one_value_per_distinct_row(spark):
+    schema = "id long, a string, b string, n int, gone string"
+    # made-up rows: the second is a copy of the first once '?' is null
+    copies = [(1, "x", None, 7, None), (1, "x", "?", 7, "?"), (2, None, "x", 7, None), (3, "y", "x", None, None)]
+    constant = {"n": (1, "constant"), "gone": (0, "constant")}
+    assert _flagged(spark.createDataFrame(copies, schema)) == {"id": (3, "row_id"), "b": (1, "constant"), **constant}
+    # the same cells in other columns make another row, so id 1 stands for two rows
+    moved = [*copies, (1, None, "x", 7, None)]
+    assert _flagged(spark.createDataFrame(moved, schema)) == {"b": (1, "constant"), **constant}
+    # a row without an id is a row too
+    unnamed = [*copies, (None, "x", None, 7, None)]
+    assert _flagged(spark.createDataFrame(unnamed, schema)) == {"b": (1, "constant"), **constant}
+    assert _flagged(spark.createDataFrame([], "id long, a string")) == {"id": (0, "constant"), "a": (0, "constant")}
+
+
+def test_distinct_rows_are_counted_without_shuffling_their_columns(spark):
+    df = spark.createDataFrame([(1, "x", "y", 7)], "id long, a string, b string, n int")
+    plan = prepare.uninformative_columns(df)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert "Subquery" in plan and keys
+    assert not any(re.search(r"\b(id|a|b|n)#", k) for k in keys)
+
+
 def test_histogram_puts_the_maximum_in_the_last_bin(spark):
     df = spark.createDataFrame([(0,), (10,), (None,)], "x int")
     rows = {r["bin"]: r["n"] for r in profile.histograms(df, ["x"]).collect()}
